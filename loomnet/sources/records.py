@@ -5,8 +5,8 @@ A line table has one row per line of a headerless CSV file
 feature values and then the class label, comma-separated.  Files can land more than once, so
 every job first keeps one landing per ``(file_name, line_no)``.
 
-Validation is done with built-in column expressions (split, regex, try-cast, higher-order
-``forall``/``transform``), so it runs inside whole-stage code generation on the executors and
+Validation is done with built-in column expressions (split, one anchored regex, array cast),
+so it runs inside whole-stage code generation on the executors and
 never touches Python.  Every kept line ends up either as an example or in the quarantine
 with the first rule it breaks:
 
@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from loomnet.sources.tables import read_table
 
 # An ASCII decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent; blanks and tabs around it are allowed.  ``\z`` is the
-# absolute end of the text, so a trailing newline never sneaks through.
-NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
-_BLANKS = r"^[ \t]+|[ \t]+\z"
+# fraction), optional exponent; blanks and tabs around it are allowed.
+NUMBER = r"[ \t]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t]*"
+# ``\z`` is the absolute end of the text, so a trailing newline never sneaks through.
+NUMBER_PATTERN = rf"^{NUMBER}\z"
+# A number that fills a whole comma-separated field (start or comma before, end or comma after).
+WHOLE_FIELD_NUMBER = rf"(?<![^,]){NUMBER}(?![^,])"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_VALUE = "bad_value"
@@ -86,49 +88,49 @@ def collapse_relandings(lines: DataFrame, keep: str = "first") -> DataFrame:
     return lines.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def _trimmed(x: Column) -> Column:
-    return F.regexp_replace(x, _BLANKS, "")
-
-
-def _finite(v: Column) -> Column:
-    return v.isNotNull() & (F.abs(v) < F.lit(float("inf")))
-
-
 def validate_lines(lines: DataFrame, fmt: RecordFormat, line_col: str = "line") -> DataFrame:
     """Append ``reason`` (NULL when valid), ``features array<double>`` and ``label int``.
 
     ``features`` and ``label`` are NULL for invalid lines.  All other columns pass through.
+    Every check is a code-generated expression: the field count is the size of one split,
+    the feature fields are checked by marking every field that is a whole number in the
+    text before the last comma (the result must be all marks), and the values come from casting
+    the split array, so no per-field lambda runs and no pattern recurses per field.  A value that overflows to infinity is caught by the array's
+    minimum and maximum.
     """
     n_feat, n_cls = fmt.num_features, fmt.num_classes
     body = F.regexp_replace(F.col(line_col), r"\r\z", "")
-    staged = lines.withColumn("_fields", F.split(body, ",", -1))
-    staged = staged.withColumn("_n_ok", F.size("_fields") == n_feat + 1)
-    feat = F.slice("_fields", 1, n_feat)
-    staged = staged.withColumn(
-        "_vals",
-        F.when(
-            F.col("_n_ok") & F.forall(feat, lambda x: x.rlike(NUMBER_PATTERN)),
-            F.transform(feat, lambda x: _trimmed(x).try_cast("double")),
-        ),
-    )
+    staged = lines.withColumn("_body", body).withColumn("_fields", F.split("_body", ",", -1))
+    n_ok = F.size("_fields") == n_feat + 1
+    feature_text = F.substring_index("_body", ",", n_feat)
+    numbers_ok = F.regexp_replace(feature_text, WHOLE_FIELD_NUMBER, "#") == F.lit(",".join(["#"] * n_feat))
+    vals = F.slice("_fields", 1, n_feat).try_cast("array<double>")
     label_text = F.element_at("_fields", n_feat + 1)
-    label_val = F.when(F.col("_n_ok") & label_text.rlike(NUMBER_PATTERN), _trimmed(label_text).try_cast("double"))
-    staged = staged.withColumn("_label", label_val)
-    values_ok = F.col("_vals").isNotNull() & F.forall("_vals", _finite)
+    label_val = F.when(label_text.rlike(NUMBER_PATTERN), label_text.try_cast("double"))
+    staged = staged.withColumn(
+        "_vals", F.when(n_ok & numbers_ok, vals)
+    ).withColumn("_label", F.when(n_ok, label_val))
+    inf = F.lit(float("inf"))
+    values_ok = F.col("_vals").isNotNull() & (F.array_max("_vals") < inf) & (F.array_min("_vals") > -inf)
     lab = F.col("_label")
-    label_ok = _finite(lab) & (lab == F.floor(lab)) & (lab >= 0) & (lab <= n_cls - 1)
+    label_ok = lab.isNotNull() & (lab == F.floor(lab)) & (lab >= 0) & (lab <= n_cls - 1)
     reason = (
-        F.when(~F.col("_n_ok"), F.lit(REASON_FIELD_COUNT))
+        F.when(~n_ok, F.lit(REASON_FIELD_COUNT))
         .when(~values_ok, F.lit(REASON_BAD_VALUE))
         .when(~label_ok, F.lit(REASON_BAD_LABEL))
     )
-    staged = staged.withColumn("reason", reason)
-    valid = F.col("reason").isNull()
-    return (
-        staged.withColumn("features", F.when(valid, F.col("_vals")))
-        .withColumn("label", F.when(valid, F.col("_label").cast("int")))
-        .drop("_fields", "_n_ok", "_vals", "_label")
+    staged = staged.withColumn("_reason", reason)
+    valid = F.col("_reason").isNull()
+    # The outcome leaves through a one-element ``inline``: a later filter on ``reason`` then
+    # stays above the generator instead of being pushed below the projections, where it
+    # would run the whole validation a second time.
+    outcome = F.struct(
+        F.col("_reason").alias("reason"),
+        F.when(valid, F.col("_vals")).alias("features"),
+        F.when(valid, F.col("_label").cast("int")).alias("label"),
     )
+    keep = [c for c in lines.columns if c not in ("reason", "features", "label")]
+    return staged.select(*keep, F.inline(F.array(outcome)))
 
 
 EXAMPLE_COLUMNS = ("line_id", "file_name", "line_no", "features", "label")
