@@ -26,7 +26,10 @@ from loomnet.sources.models import load_model
 
 RESUME_MODEL = 7302  # LeNet checkpoint after epoch 5, with its velocity
 AVERAGING_INIT_MODEL = 7305  # dense 4-10-10-3 network trained with Adam
-MEASURE_EPOCHS = 200
+# The dense network learns slowly with Adam at rate 0.001 on unscaled values; its epoch count
+# follows from the data so that every worker takes about this many local steps.
+MEASURE_TARGET_STEPS = 800
+MEASURE_MAX_EPOCHS = 1000
 
 
 def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -96,11 +99,29 @@ def train_signal_lstm_sequence(spark: SparkSession, data_dir: str, out_dir: str
     return _run(spark, data_dir, R.SIGNALS, "train-signal-lstm-sequence", A.TrainState.fresh(spec), cfg, out_dir)
 
 
-def train_measure_mlp(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = MEASURE_EPOCHS) -> DataFrame:
-    """Train the dense 4-10-10-3 network with Adam on the measurement training files."""
+def epochs_for_steps(n_examples: int, cfg: A.TrainConfig, target_steps: int, most: int) -> int:
+    """Epochs after which every worker has taken about ``target_steps`` local steps."""
+    batches = -(-n_examples // cfg.batch_size)
+    per_worker = max(1, -(-batches // cfg.num_workers))
+    return max(1, min(most, -(-target_steps // per_worker)))
+
+
+def train_measure_mlp(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int | None = None) -> DataFrame:
+    """Train the dense 4-10-10-3 network with Adam on the measurement training files.
+
+    Without ``epochs`` the count follows from the number of training examples
+    (:data:`MEASURE_TARGET_STEPS` local steps per worker, at most :data:`MEASURE_MAX_EPOCHS`).
+    """
     spec = SP.mlp()
-    cfg = A.TrainConfig.from_spec(spec, run_id="train-measure-mlp", epochs=epochs)
-    return _run(spark, data_dir, R.MEASURES, "train-measure-mlp", A.TrainState.fresh(spec), cfg, out_dir)
+    job = "train-measure-mlp"
+    out = out_dir or run_dir(spark, data_dir, job)
+    examples = training_examples(spark, data_dir, R.MEASURES, out)
+    cfg = A.TrainConfig.from_spec(spec, run_id=job, epochs=1, checkpoint_every=25)
+    if epochs is None:
+        epochs = epochs_for_steps(examples.count(), cfg, MEASURE_TARGET_STEPS, MEASURE_MAX_EPOCHS)
+    cfg = A.TrainConfig.from_spec(spec, run_id=job, epochs=epochs, checkpoint_every=25)
+    A.train(spark, examples, A.TrainState.fresh(spec), cfg, out)
+    return spark.read.parquet(os.path.join(out, "model", "params"))
 
 
 def averaging_epoch_measure_mlp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
