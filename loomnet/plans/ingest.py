@@ -230,3 +230,29 @@ def train_test_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("train_matches").cast("long"),
         F.array_contains("_labels", F.col("label")).alias("same_label"),
     )
+
+
+# Valid measurement examples in DuckDB SQL over the raw line table, stating the record contract
+# independently of the Spark expressions (used by the tests): first landing per file line, then
+# exactly 5 fields after one trailing CR, 4 ASCII decimal features with finite values, and a
+# whole-number label in 0..2.
+PARSE_MEASURE_EXAMPLES_SQL = r"""
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at, line_id) AS rn FROM measure_lines
+  ) WHERE rn = 1
+),
+split AS (
+  SELECT line_id, file_name, line_no, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM kept
+),
+typed AS (
+  SELECT line_id, file_name, line_no, f,
+         list_transform(f, lambda x: regexp_full_match(x, '[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*')) AS ok,
+         list_transform(f, lambda x: TRY_CAST(trim(x, ' ' || chr(9)) AS DOUBLE)) AS v
+  FROM split WHERE len(f) = 5
+)
+SELECT line_id, file_name, line_no, v[1:4] AS features, CAST(v[5] AS INTEGER) AS label
+FROM typed
+WHERE list_bool_and(ok) AND list_bool_and(list_transform(v[1:4], lambda x: isfinite(x)))
+  AND v[5] = floor(v[5]) AND v[5] BETWEEN 0 AND 2
+"""
