@@ -10,7 +10,7 @@ FMT = R.RecordFormat("measures", "measure_lines", 4, 3)
 T0 = dt.datetime(2026, 1, 5, 10, 0)
 T1 = dt.datetime(2026, 1, 6, 10, 0)
 
-# (line text, expected reason or None, expected label)
+# Made-up lines for the test, many deliberately broken: (text, expected reason or None, label).
 CASES = [
     ("5.1,3.5,1.4,0.2,0", None, 0),
     ("5.1,3.5,1.4,0.2,2.0", None, 2),

@@ -89,6 +89,7 @@ def test_averaged_adam_epoch_matches_sequential_simulation(spark, small_dir, tmp
 
 
 def test_training_learns_separable_blobs(spark, tmp_path):
+    # Made-up, well separated clusters for the test.
     rng = np.random.default_rng(123)
     centers = np.array([[1.0, 1.0, 5.0, 5.0], [5.0, 1.0, 1.0, 5.0], [3.0, 6.0, 3.0, 1.0]])
     rows = []

@@ -33,6 +33,7 @@ def test_examples_merge_in_any_order_and_again(spark, small_dir, tmp_path):
 def test_invalid_latest_landing_hides_the_key(spark, tmp_path):
     t0, t1 = dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 6)
     schema = "line_id long, file_name string, line_no long, line string, written_at timestamp, landed_at timestamp"
+    # Made-up landings of one file line for the test: a valid one, then a broken later one.
     good = spark.createDataFrame([(1, "d/test/a.csv", 1, ",".join(["0"] * 784) + ",3", t0, t0)], schema)
     bad = spark.createDataFrame([(2, "d/test/a.csv", 1, "broken", t0, t1)], schema)
     path = str(tmp_path / "ex")
