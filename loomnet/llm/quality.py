@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomnet.llm.text import text_blocks, text_bytes, word_codes
+from loomnet.llm.text import text_blocks, text_bytes, window_hashes, word_codes
 from loomnet.session import work_dir
 
 SYMBOLS = b"#*$%&|<>"
@@ -64,13 +64,9 @@ def repeated_window_words(codes: np.ndarray, offsets: np.ndarray, width: int = W
     covered = np.zeros(len(codes) + 1, np.int64)
     if len(codes) >= width:
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        mixed = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-        n = len(codes) - width + 1
-        windows = text[:n].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        for j in range(width):
-            windows = (windows ^ mixed[j : j + n]) * np.uint64(0xBF58476D1CE4E5B9)
-            windows ^= windows >> np.uint64(31)
+        salted = codes.astype(np.uint64) + (text.astype(np.uint64) << np.uint64(32))
+        windows = window_hashes(salted, width)
+        n = len(windows)
         whole = np.flatnonzero(text[:n] == text[width - 1 :])
         order = whole[np.argsort(windows[whole], kind="stable")]
         same = windows[order[1:]] == windows[order[:-1]]

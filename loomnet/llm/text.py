@@ -65,6 +65,18 @@ def gather_runs(values: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> n
     return pa.LargeListArray.from_arrays(ends, pa.array(values)).take(pa.array(picks)).flatten().to_numpy()
 
 
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of each ``width`` successive 64-bit values; empty if there are fewer."""
+    n = max(0, len(values) - width + 1)
+    mixed = (values + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(29)
+    windows = np.zeros(n, np.uint64)
+    for j in range(width if n else 0):
+        windows = (windows ^ mixed[j : j + n]) * np.uint64(0xBF58476D1CE4E5B9)
+        windows ^= windows >> np.uint64(31)
+    return windows
+
+
 class WordTokenizer:
     """Token ids of whole texts with a tokenizer that splits at white space and drops it.
 
