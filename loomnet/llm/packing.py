@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomnet.llm.text import WordTokenizer, text_blocks
+from loomnet.llm.text import WordTokenizer, map_texts, text_blocks
 from loomnet.session import work_dir
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -54,7 +54,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity
                 columns = [doc_ids, pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInArrow(pieces, PIECE_SCHEMA)
+    return map_texts(docs.select("doc_id", "text"), pieces, PIECE_SCHEMA)
 
 
 def match_runs(counts: dict[int, int], capacity: int) -> np.ndarray:

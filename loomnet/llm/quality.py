@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomnet.llm.text import text_blocks, text_bytes, window_hashes, word_codes
+from loomnet.llm.text import map_texts, text_blocks, text_bytes, window_hashes, word_codes
 from loomnet.session import work_dir
 
 SYMBOLS = b"#*$%&|<>"
@@ -110,7 +110,7 @@ def measured(docs: DataFrame, kept: list[str]) -> DataFrame:
 
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("doc"), "text")
     schema = T.StructType([rows.schema["doc"], *(T.StructField(c, T.LongType()) for c in COUNTS)])
-    return rows.mapInArrow(count, schema)
+    return map_texts(rows, count, schema)
 
 
 def measure(name: str) -> Column:

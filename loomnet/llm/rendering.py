@@ -19,7 +19,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from loomnet.llm.text import text_blocks
+from loomnet.llm.text import map_texts, text_blocks
 
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
 ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
@@ -291,7 +291,7 @@ def rendered_pages(pages: DataFrame) -> DataFrame:
                 text = [visible_text(x) for x in html.to_numpy(zero_copy_only=False)]
                 yield pa.RecordBatch.from_arrays([rows.column("page_id").cast(pa.int64()), pa.array(text, pa.string())], names=["page_id", "text"])
 
-    return pages.select("page_id", "html").mapInArrow(render, "page_id long, text string")
+    return map_texts(pages.select("page_id", "html"), render, "page_id long, text string")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

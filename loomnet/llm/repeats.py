@@ -3,7 +3,7 @@
 A string of ``length`` bytes is a repeat if it also starts anywhere else, in another text or the same
 one; overlaps count.  Every byte covered by a repeat goes.  Texts never run into each other.
 
-To compare only what can be equal, each start is filed under an anchor: the 100-byte piece with the
+To compare only what can be equal, each start is filed under an anchor: the 64-byte piece with the
 smallest hash in its string.  Equal strings have equal anchors.  Neighbouring starts with one anchor
 form a run.  Runs with the same bytes are counted, not moved: all their strings are repeats.  Runs that
 share an anchor but differ, as at the edges of a shared passage, are suffix-sorted together.  The
@@ -26,12 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomnet.llm.text import text_blocks, text_bytes
+from loomnet.llm.text import map_texts, text_blocks, text_bytes
 from loomnet.session import work_dir
 
-ANCHOR_BYTES = 100
+ANCHOR_BYTES = 64
 MULTIPLIER = 0x9E3779B97F4A7C15
-SORTED_AT_ONCE = 1 << 19
+SORTED_AT_ONCE = 1 << 18
 RUN_SCHEMA = "text_key binary, start long, size long, anchor long, content binary, folded boolean"
 
 
@@ -66,41 +66,50 @@ def text_key() -> Column:
     return F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
 
 
-def suffix_order(texts: list[bytes], depth: int) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """All suffixes of the texts, sorted by their first ``depth`` bytes at least.
+def suffix_order(texts: list[bytes], length: int) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The suffixes of at least ``length`` bytes, sorted by these bytes.
 
-    Returns the texts joined, the end of the text that each place belongs to, and the order.  The end
-    of a text is smaller than any byte.
+    Returns the texts joined, the end of the text that each place belongs to, and the order, in which
+    a few shorter suffixes can stand too.  The end of a text is smaller than any byte.
     """
     joined = b"".join(texts)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    sizes = np.array([len(t) for t in texts if t], np.int64)
     stops = np.cumsum(sizes)
-    end_of = np.repeat(stops, sizes)
+    end_of = np.repeat(stops.astype(np.int32), sizes)
     codes = np.frombuffer(joined, np.uint8).astype(np.int16)
-    following = np.append(codes[1:], -1)
-    following[stops[sizes > 0] - 1] = -1
-    differs = np.where(following != codes, np.arange(len(codes)), len(codes))
-    decided = np.minimum.accumulate(differs[::-1])[::-1]
+    following = np.append(codes[1:], np.int16(-1))
+    following[stops - 1] = -1
+    places = np.arange(len(codes), dtype=np.int32)
+
+    def next_of(flags: np.ndarray) -> np.ndarray:
+        return np.minimum.accumulate(np.where(flags, places, np.int32(len(codes)))[::-1])[::-1]
+
+    decided = next_of(following != codes)
     small = following[decided] > codes[decided]
+    last = np.maximum(stops - length, stops - sizes)
+    last_needed = np.minimum(next_of(small)[last], stops) if len(codes) else last
+    needed = places <= np.repeat(last_needed, sizes)
 
     direct: list[list[int]] = [[] for _ in range(256)]
-    seeds, ends = np.flatnonzero(small).tolist(), end_of.tolist()
-    for i in sorted(seeds, key=lambda i: joined[i : min(i + depth, ends[i])]):
-        direct[joined[i]].append(i)
+    seeds = np.flatnonzero(small & needed)
+    for byte in np.unique(codes[seeds]).tolist():
+        own = seeds[codes[seeds] == byte]
+        direct[byte] = [i for _, i in sorted((joined[i : min(i + length, end)], i) for i, end in zip(own.tolist(), end_of[own].tolist()))]
     induced: list[list[int]] = [[] for _ in range(256)]
-    for stop in stops[sizes > 0].tolist():
+    for stop in stops[last_needed == stops].tolist():
         induced[joined[stop - 1]].append(stop - 1)
     first = np.zeros(len(codes), bool)
-    first[(stops - sizes)[sizes > 0]] = True
-    grows = np.concatenate([[False], ~small[:-1]]) & ~first
-    follows, order = grows.tolist(), []
+    first[stops - sizes] = True
+    follows = (np.concatenate([[False], ~small[:-1]])[: len(codes)] & ~first).tobytes()
+    order = []
     for byte in range(256):
         for bucket in (induced[byte], direct[byte]):
             for i in bucket:  # a bucket can grow while it is scanned
                 if follows[i]:
                     induced[joined[i - 1]].append(i - 1)
-            order += bucket
-    return joined, end_of, np.array(order, np.int64)
+            order.append(np.array(bucket, np.int64))
+            bucket.clear()
+    return joined, end_of, np.concatenate(order)
 
 
 def repeated_starts(texts: list[bytes], length: int) -> np.ndarray:
@@ -133,8 +142,11 @@ def repeated_spans(docs: DataFrame, length: int, path: str) -> DataFrame:
                     columns = [rows.column("text_key").take(pa.array(row)), pa.array(start), pa.array(size), pa.array(anchor), pa.array(content, pa.binary()), pa.array(folded)]
                     yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in RUN_SCHEMA.split(", ")])
 
-    texts.mapInArrow(list_runs, RUN_SCHEMA).write.parquet(f"{path}/runs")
+    map_texts(texts, list_runs, RUN_SCHEMA).write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
+    runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("folded").alias("any_folded")).where("n > 1 or any_folded").select(F.col("anchor").alias("met")).write.parquet(f"{path}/met")
+    runs.join(spark.read.parquet(f"{path}/met"), F.col("anchor") == F.col("met")).drop("met").write.parquet(f"{path}/candidates")
+    runs = spark.read.parquet(f"{path}/candidates")
     place = F.struct("text_key", "start", "size")
     runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("place"), F.max("folded").alias("folded")).write.parquet(f"{path}/contents")
     contents = spark.read.parquet(f"{path}/contents")
@@ -200,7 +212,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(kept, pa.binary()), *columns], names=["doc", "kept", "n_bytes", "n_removed", "n_spans"])
 
     counts = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
-    return joined.mapInArrow(cut, T.StructType([rows.schema["doc"], T.StructField("kept", T.BinaryType()), *counts]))
+    return map_texts(joined, cut, T.StructType([rows.schema["doc"], T.StructField("kept", T.BinaryType()), *counts]))
 
 
 def trimmed_documents(docs: DataFrame, length: int = 400) -> DataFrame:

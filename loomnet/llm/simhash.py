@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomnet.llm.components import component_roots
-from loomnet.llm.text import text_blocks
+from loomnet.llm.text import map_texts, text_blocks
 from loomnet.session import work_dir
 
 BYTES = 8
@@ -61,7 +61,7 @@ def fingerprinted(docs: DataFrame, kept: list[str], width: int = 3) -> DataFrame
                 yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(found, pa.int64())], names=["doc", "fingerprint"])
 
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("doc"), "text")
-    return rows.mapInArrow(hash_texts, T.StructType([rows.schema["doc"], T.StructField("fingerprint", T.LongType())]))
+    return map_texts(rows, hash_texts, T.StructType([rows.schema["doc"], T.StructField("fingerprint", T.LongType())]))
 
 
 def local_trees(entry: np.ndarray, prints: np.ndarray, free: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomnet.llm.text import text_blocks, window_hashes, word_codes
+from loomnet.llm.text import map_texts, text_blocks, window_hashes, word_codes
 
 NUMBER, NAME, UNIT = 1, 2, 3
 UNITS = (
@@ -160,7 +160,7 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_
                         items = pa.array([shared.value.ids[i] for i in item], pa.int64())
                         yield pa.RecordBatch.from_arrays([ids, items, pa.array(matched), pa.array(total)], names=["doc_id", "item_id", "matched_windows", "item_windows"])
 
-        found = found.unionAll(docs.select("doc_id", "text").mapInArrow(search, MATCH_SCHEMA))
+        found = found.unionAll(map_texts(docs.select("doc_id", "text"), search, MATCH_SCHEMA))
     return found
 
 
@@ -176,7 +176,7 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame, width: int = 8, least
                     clean[[hit[0] for hit in shared.value.search(texts, least_share)]] = False
                     yield rows.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = map_texts(docs, keep, docs.schema)
     return docs
 
 

@@ -8,26 +8,37 @@ a block, not once for each occurrence.  Null texts count as empty.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+BATCH_ROWS = 1000
+
+
+def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``rows.mapInArrow`` with batches of at most ``BATCH_ROWS`` rows, which bounds the memory of a task.
+
+    The batch size is a setting of the session, so it also holds for what the session runs later.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return rows.mapInArrow(function, schema)
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Slices of a batch with about ``block_bytes`` of text each (one row at least), with their texts."""
-    texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-    ends = np.cumsum(sizes)
+    texts = batch.column(column)
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
-    while start < len(sizes):
+    while start < len(ends):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + block_bytes, side="right")))
-        yield batch.slice(start, stop - start), texts.slice(start, stop - start)
+        yield batch.slice(start, stop - start), pc.fill_null(texts.slice(start, stop - start).cast(pa.large_string()), "")
         start = stop
 
 

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomnet.llm.text import WordTokenizer, text_blocks
+from loomnet.llm.text import WordTokenizer, map_texts, text_blocks
 from loomnet.session import work_dir
 
 MAGIC = b"WMX1"
@@ -191,7 +191,7 @@ def write_token_archive(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 
     schema = pa.schema([("part", pa.int32()), ("part_start", pa.int64()), ("n_docs", pa.int64()), ("n_tokens", pa.int64()), ("data", pa.binary())])
     ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("tie")).repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    ordered.mapInArrow(shards, ARCHIVE_SCHEMA).write.parquet(path)
+    map_texts(ordered, shards, ARCHIVE_SCHEMA).write.parquet(path)
 
 
 def read_token_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomnet.llm.text import text_blocks, word_codes
+from loomnet.llm.text import map_texts, text_blocks, word_codes
 
 BUCKETS = 1 << 24
 
@@ -140,7 +140,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
         model = FactorizationMachine.fit(row, np.concatenate([np.zeros(0, np.int64), *buckets]), np.concatenate([[], *labels]), min_documents)
         yield pa.RecordBatch.from_arrays([pa.array([model.to_bytes()], pa.binary())], names=["model"])
 
-    found = rows.mapInArrow(terms, "label double, terms array<long>")
+    found = map_texts(rows, terms, "label double, terms array<long>")
     fitted = found.repartition(1).sortWithinPartitions(F.hash("terms"), "label").mapInArrow(fit, "model binary").first()
     if fitted is None:  # no labelled document: every text gets the same score
         return FactorizationMachine.fit(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), min_documents)
@@ -156,7 +156,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
             for rows, texts in text_blocks(batch):
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(shared.value.scores(texts))], names=["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return map_texts(docs.select("doc_id", "text"), score, "doc_id long, score double")
 
 
 def in_fold(folds: int) -> Column:

@@ -16,10 +16,14 @@ from loomnet.llm.repeats import suffix_order, trimmed_documents, without_repeats
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.binary(max_size=30) | st.text("ab", max_size=30).map(str.encode), max_size=6))
 def test_two_stage_order(texts):
-    joined, ends, order = suffix_order(texts, 40)
+    joined, ends, order = suffix_order(texts, 1)
     found = [joined[i : ends[i]] for i in order]
     assert sorted(order.tolist()) == list(range(len(joined)))
-    assert found == sorted(found)
+    assert [f[:1] for f in found] == sorted(f[:1] for f in found)
+    for length in (3, 9):
+        joined, ends, order = suffix_order(texts, length)
+        found = [joined[i : i + length] for i in order if ends[i] - i >= length]
+        assert found == sorted(joined[i : i + length] for i in range(len(joined)) if ends[i] - i >= length)
 
 
 def plain(texts, length):
