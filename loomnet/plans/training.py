@@ -4,7 +4,7 @@ one value) and the dense measurement network, all by parameter averaging across
 Every job validates its lines once (examples and quarantined rejects are written side by
 side), shards the examples once, trains round by round (see
 :mod:`loomnet.operators.averaging`), writes a history row per step and trainable layer, a
-checkpoint after every epoch and the final model table, and returns that table in the
+checkpoint after every epoch (the LSTM every 10, the dense network every 25) and the final model table, and returns that table in the
 ``model_params`` layout.  Job folders are named by the run, under the session's checkpoint
 folder unless the caller names one, so re-running a stopped job resumes after its last
 finished epoch.
@@ -26,10 +26,6 @@ from loomnet.sources.models import load_model
 
 RESUME_MODEL = 7302  # LeNet checkpoint after epoch 5, with its velocity
 AVERAGING_INIT_MODEL = 7305  # dense 4-10-10-3 network trained with Adam
-# The dense network learns slowly with Adam at rate 0.001 on unscaled values; its epoch count
-# follows from the data so that every worker takes about this many local steps.
-MEASURE_TARGET_STEPS = 800
-MEASURE_MAX_EPOCHS = 1000
 
 
 def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -70,58 +66,43 @@ def lenet_spec() -> SP.NetSpec:
     return SP.lenet()
 
 
-def train_digit_cnn(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 10) -> DataFrame:
+def train_digit_cnn(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 10, num_workers: int = 4) -> DataFrame:
     """Train LeNet on the digit training files for ``epochs`` epochs; return the model table."""
     spec = lenet_spec()
-    cfg = A.TrainConfig.from_spec(spec, run_id="train-digit-cnn", epochs=epochs)
+    cfg = A.TrainConfig.from_spec(spec, run_id="train-digit-cnn", epochs=epochs, num_workers=num_workers)
     return _run(spark, data_dir, R.DIGITS, "train-digit-cnn", A.TrainState.fresh(spec), cfg, out_dir)
 
 
-def resume_digit_cnn(spark: SparkSession, data_dir: str, out_dir: str | None = None, last_epoch: int = 10) -> DataFrame:
+def resume_digit_cnn(spark: SparkSession, data_dir: str, out_dir: str | None = None, last_epoch: int = 10, num_workers: int = 4) -> DataFrame:
     """Continue the digit training stopped after epoch 5 from its checkpoint, to ``last_epoch``."""
     model = load_model(spark, data_dir, RESUME_MODEL, slots=("param", "velocity"))
     state = A.TrainState.from_model(model, epoch=5)
-    cfg = A.TrainConfig.from_spec(model.spec, run_id="resume-digit-cnn", epochs=last_epoch)
+    cfg = A.TrainConfig.from_spec(model.spec, run_id="resume-digit-cnn", epochs=last_epoch, num_workers=num_workers)
     return _run(spark, data_dir, R.DIGITS, "resume-digit-cnn", state, cfg, out_dir, first_epoch=6)
 
 
-def train_signal_lstm(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 100) -> DataFrame:
+def train_signal_lstm(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 100, num_workers: int = 4) -> DataFrame:
     """Train the 500-unit LSTM on series seen as one step of 60 values; return the model table."""
     spec = SP.lstm_classifier(steps=1, width=60)
-    cfg = A.TrainConfig.from_spec(spec, run_id="train-signal-lstm", epochs=epochs)
+    cfg = A.TrainConfig.from_spec(spec, run_id="train-signal-lstm", epochs=epochs, checkpoint_every=10, num_workers=num_workers)
     return _run(spark, data_dir, R.SIGNALS, "train-signal-lstm", A.TrainState.fresh(spec), cfg, out_dir)
 
 
-def train_signal_lstm_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 100) -> DataFrame:
+def train_signal_lstm_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 100, num_workers: int = 4) -> DataFrame:
     """Train the LSTM on series seen as 60 steps of one value (tanh cells); return the model table."""
     spec = SP.lstm_classifier(steps=60, width=1, activation="tanh")
-    cfg = A.TrainConfig.from_spec(spec, run_id="train-signal-lstm-sequence", epochs=epochs)
+    cfg = A.TrainConfig.from_spec(spec, run_id="train-signal-lstm-sequence", epochs=epochs, checkpoint_every=10, num_workers=num_workers)
     return _run(spark, data_dir, R.SIGNALS, "train-signal-lstm-sequence", A.TrainState.fresh(spec), cfg, out_dir)
 
 
-def epochs_for_steps(n_examples: int, cfg: A.TrainConfig, target_steps: int, most: int) -> int:
-    """Epochs after which every worker has taken about ``target_steps`` local steps."""
-    batches = -(-n_examples // cfg.batch_size)
-    per_worker = max(1, -(-batches // cfg.num_workers))
-    return max(1, min(most, -(-target_steps // per_worker)))
-
-
-def train_measure_mlp(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int | None = None) -> DataFrame:
+def train_measure_mlp(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 400, num_workers: int = 4) -> DataFrame:
     """Train the dense 4-10-10-3 network with Adam on the measurement training files.
 
-    Without ``epochs`` the count follows from the number of training examples
-    (:data:`MEASURE_TARGET_STEPS` local steps per worker, at most :data:`MEASURE_MAX_EPOCHS`).
+    With Adam at rate 0.001 on unscaled values the network learns slowly, hence the many epochs.
     """
     spec = SP.mlp()
-    job = "train-measure-mlp"
-    out = out_dir or run_dir(spark, data_dir, job)
-    examples = training_examples(spark, data_dir, R.MEASURES, out)
-    cfg = A.TrainConfig.from_spec(spec, run_id=job, epochs=1, checkpoint_every=25)
-    if epochs is None:
-        epochs = epochs_for_steps(examples.count(), cfg, MEASURE_TARGET_STEPS, MEASURE_MAX_EPOCHS)
-    cfg = A.TrainConfig.from_spec(spec, run_id=job, epochs=epochs, checkpoint_every=25)
-    A.train(spark, examples, A.TrainState.fresh(spec), cfg, out)
-    return spark.read.parquet(os.path.join(out, "model", "params"))
+    cfg = A.TrainConfig.from_spec(spec, run_id="train-measure-mlp", epochs=epochs, checkpoint_every=25, num_workers=num_workers)
+    return _run(spark, data_dir, R.MEASURES, "train-measure-mlp", A.TrainState.fresh(spec), cfg, out_dir)
 
 
 def averaging_epoch_measure_mlp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -31,8 +31,8 @@ from loomnet.sources.tables import read_table
 NUMBER = r"[ \t]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t]*"
 # ``\z`` is the absolute end of the text, so a trailing newline never sneaks through.
 NUMBER_PATTERN = rf"^{NUMBER}\z"
-# A number that fills a whole comma-separated field (start or comma before, end or comma after).
-WHOLE_FIELD_NUMBER = rf"(?<![^,]){NUMBER}(?![^,])"
+# All that feature fields may hold; a cast of such text succeeds for decimal numbers only.
+NUMBER_CHARACTERS = r"\A[0-9eE.+\-, \t]*+\z"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_VALUE = "bad_value"
@@ -93,18 +93,16 @@ def validate_lines(lines: DataFrame, fmt: RecordFormat, line_col: str = "line")
 
     ``features`` and ``label`` are NULL for invalid lines.  All other columns pass through.
     Every check is a code-generated expression: the field count is the size of one split,
-    the feature fields are checked by marking every field that is a whole number in the
-    text before the last comma (the result must be all marks), and the values come from casting
-    the split array, so no per-field lambda runs and no pattern recurses per field.  A value that overflows to infinity is caught by the array's
-    minimum and maximum.
+    the feature text may hold only the characters of decimal numbers, and the cast of the split
+    array must give a value for every field, so no pattern or lambda runs per field.  A value that
+    overflows to infinity is caught by the array's minimum and maximum.
     """
     n_feat, n_cls = fmt.num_features, fmt.num_classes
     body = F.regexp_replace(F.col(line_col), r"\r\z", "")
     staged = lines.withColumn("_body", body).withColumn("_fields", F.split("_body", ",", -1))
     n_ok = F.size("_fields") == n_feat + 1
-    feature_text = F.substring_index("_body", ",", n_feat)
-    numbers_ok = F.regexp_replace(feature_text, WHOLE_FIELD_NUMBER, "#") == F.lit(",".join(["#"] * n_feat))
     vals = F.slice("_fields", 1, n_feat).try_cast("array<double>")
+    numbers_ok = F.substring_index("_body", ",", n_feat).rlike(NUMBER_CHARACTERS) & (F.size(F.array_compact(vals)) == n_feat)
     label_text = F.element_at("_fields", n_feat + 1)
     label_val = F.when(label_text.rlike(NUMBER_PATTERN), label_text.try_cast("double"))
     staged = staged.withColumn(

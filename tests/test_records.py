@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from loomnet.sources import records as R
 
 FMT = R.RecordFormat("measures", "measure_lines", 4, 3)
@@ -70,3 +72,10 @@ def test_runaway_line_is_rejected(spark):
     rows = [(1, "measures/test/x/a.csv", 1, ",".join(["1"] * 5000), T0, T0)]
     got = R.checked_lines(_lines(spark, rows), FMT).collect()
     assert got[0]["reason"] == "field_count"
+
+
+@pytest.mark.parametrize("line", ["5.1,#,1.4,0.2,0", "#,#,#,#,0", "5.1,e5,1.4,0.2,0", "5.1,.,1.4,0.2,0", "5.1,1 2,1.4,0.2,0", "5.1,1d,1.4,0.2,0", "5.1,,1.4,0.2,0"])
+def test_marks_and_half_numbers_are_no_features(spark, line):
+    # Deliberately broken lines, made up for the test.
+    lines = spark.createDataFrame([(line,), ("5.1, 3.5\t,.4,2e-1,0",)], "line string")
+    assert [r.reason for r in R.validate_lines(lines, R.MEASURES).collect()] == ["bad_value", None]

@@ -7,6 +7,7 @@ import dataclasses
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loomnet.functions import optim as O
 from loomnet.functions.spec import mlp
@@ -111,20 +112,19 @@ def test_training_learns_separable_blobs(spark, tmp_path):
     assert history.count() == 8 * (240 // 16) * 3
 
 
-def test_spark_side_averaging_equals_driver_side(spark, tmp_path, monkeypatch):
-    # Made-up rows for the test; three workers so the first level groups replicas.
+def test_two_levels_average_like_one_and_every_worker_has_a_task(spark, tmp_path, monkeypatch):
+    # Made-up rows for the test; with three workers the first level groups replicas.
     rng = np.random.default_rng(9)
     rows = [(f"t/train/f{i % 3}.csv", i, rng.normal(size=4).tolist(), i % 3) for i in range(96)]
     examples = spark.createDataFrame(rows, "file_name string, line_no long, features array<double>, label int")
     cfg = A.TrainConfig(run_id="paths", epochs=1, batch_size=8, num_workers=3, averaging_frequency=2)
-    on_driver = A.train(spark, examples, A.TrainState.fresh(mlp()), cfg, str(tmp_path / "driver"))
-    monkeypatch.setattr(A, "DRIVER_AVERAGE_LIMIT", 0)
+    wide = A.train(spark, examples, A.TrainState.fresh(mlp()), cfg, str(tmp_path / "wide"))
     monkeypatch.setattr(A, "FAN_IN", 2)
-    on_spark = A.train(spark, examples, A.TrainState.fresh(mlp()), cfg, str(tmp_path / "spark"))
-    assert on_driver.t == on_spark.t
-    for key, value in on_driver.params.items():
-        np.testing.assert_allclose(on_spark.params[key], value, rtol=1e-12, atol=1e-15)
-    for slot, tensors in on_driver.slots.items():
-        for key, value in tensors.items():
-            np.testing.assert_allclose(on_spark.slots[slot][key], value, rtol=1e-12, atol=1e-15)
-    assert A.read_history(spark, str(tmp_path / "spark")).count() == A.read_history(spark, str(tmp_path / "driver")).count()
+    narrow = A.train(spark, examples, A.TrainState.fresh(mlp()), cfg, str(tmp_path / "narrow"))
+    assert wide.t == narrow.t
+    for key, value in wide.params.items():
+        np.testing.assert_allclose(narrow.params[key], value, rtol=1e-12, atol=1e-15)
+    assert A.read_history(spark, str(tmp_path / "narrow")).count() == 96 // 8 * 3
+    dealt = spark.read.parquet(str(tmp_path / "wide/shards")).repartitionById(3, F.col("worker").cast("int"))
+    assert dealt.select("worker", F.spark_partition_id().alias("task")).distinct().count() == 3
+    assert dealt.where(F.spark_partition_id() != F.col("worker")).count() == 0
