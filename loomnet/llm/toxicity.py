@@ -118,10 +118,13 @@ class FactorizationMachine:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_documents: int = 4) -> FactorizationMachine:
-    """Fit the model to labelled documents (``doc_id``, ``toxic``)."""
+    """Fit the model to labelled documents (``doc_id``, ``toxic``).
+
+    The sample has ``max_rows`` ids at most, so it is broadcast and texts stay where they are.
+    """
     sample = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("of"), F.col("toxic").cast("double").alias("label"))
     sample = sample.orderBy(F.xxhash64("of"), "label").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("of")).select("text", "label")
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("of")).select("text", "label")
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
