@@ -15,6 +15,8 @@ Conventions:
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -106,6 +108,14 @@ def conv2d_backward(dz, cols, x_shape, w, stride, need_dx=True):
     return dx, dw, db
 
 
+def maxpool(x: np.ndarray, kernel, stride) -> np.ndarray:
+    """Maxima of the windows, as the largest of one strided slice per window position."""
+    (kh, kw), (sh, sw) = kernel, stride
+    rows, columns = (x.shape[2] - kh) // sh + 1, (x.shape[3] - kw) // sw + 1
+    slices = [x[:, :, i : i + sh * rows : sh, j : j + sw * columns : sw][:, :, :rows, :columns] for i in range(kh) for j in range(kw)]
+    return reduce(np.maximum, slices)
+
+
 def maxpool_forward(x: np.ndarray, kernel, stride):
     win = _windows(x, kernel, stride)
     n, c, oh, ow, kh, kw = win.shape
@@ -211,8 +221,11 @@ def forward(spec: NetSpec, params: Params, x: np.ndarray, stop_at: str | None =
             out = activate(z, layer.activation)
             cache = (a.shape, cols, z, out) if keep else None
         elif layer.kind == "maxpool2d":
-            out, idx = maxpool_forward(a, layer.kernel, layer.stride)
-            cache = (a.shape, idx) if keep else None
+            if keep:
+                out, idx = maxpool_forward(a, layer.kernel, layer.stride)
+                cache = (a.shape, idx)
+            else:
+                out = maxpool(a, layer.kernel, layer.stride)
         elif layer.kind in ("dense", "output"):
             x2 = a.reshape(a.shape[0], -1)
             w = params[(layer.name, layer.weight_name)]
@@ -303,9 +316,9 @@ def nll_and_grad(logits: np.ndarray, labels: np.ndarray):
     return loss, d / n
 
 
-def predict_logits(spec: NetSpec, params: Params, x: np.ndarray, rows_per_slice: int = 256) -> np.ndarray:
-    """Logits for many rows, computed a slice at a time to bound task memory."""
-    outs = [forward(spec, params, x[s : s + rows_per_slice])[0] for s in range(0, x.shape[0], rows_per_slice)]
-    if not outs:
-        return np.zeros((0, spec.layers[-1].units))
-    return np.concatenate(outs, axis=0)
+def step_probabilities(spec: NetSpec, params: Params, x: np.ndarray) -> np.ndarray:
+    """``(N, steps, classes)`` probabilities of a network of one LSTM and a sequence output."""
+    lstm, output = spec.layers
+    weights = [params.get((lstm.name, name)) for name in ("W", "RW", "b", "P")]
+    hidden = lstm_forward(reshape_input(spec, x), *weights[:3], weights[3] if lstm.peephole else None, lstm.activation)[0]
+    return softmax(hidden @ params[(output.name, "W")] + params[(output.name, "b")])

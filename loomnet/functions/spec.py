@@ -199,17 +199,6 @@ def expected_tensors(spec: NetSpec) -> list[tuple[str, str, tuple[int, ...]]]:
     return out
 
 
-def parameter_count(spec: NetSpec) -> int:
-    return sum(math.prod(s) for _, _, s in expected_tensors(spec))
-
-
-def layer_index(spec: NetSpec, name: str) -> int:
-    for i, layer in enumerate(spec.layers):
-        if layer.name == name:
-            return i
-    raise KeyError(f"no layer named {name!r}")
-
-
 # Presets at the shapes the classifier programs use.
 
 

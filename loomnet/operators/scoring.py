@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from loomnet.functions import kernels as K
+from loomnet.session import ship_package
 from loomnet.sources.models import Model
 
 ROWS_PER_SLICE = 256
@@ -50,6 +51,7 @@ def _check_finite(mat: np.ndarray, what: str) -> None:
 
 def broadcast_model(spark, model: Model):
     """Broadcast the spec and the weights (the size is bounded by the model, checked on load)."""
+    ship_package(spark)
     return spark.sparkContext.broadcast((model.spec, model.params()))
 
 
@@ -87,18 +89,27 @@ def score_struct(bc, width: int, num_classes: int):
 
 
 def activation_udf(bc, width: int, layer: str, out_width: int):
-    """UDF returning the flattened output of ``layer`` for each row."""
+    """UDF returning the flattened output of ``layer`` for each row.
+
+    Wide outputs leave a slice of rows at a time.  An LSTM gives its last hidden state, a softmax
+    layer its probabilities.
+    """
 
     @arrow_udf("array<double>")
     def act(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spec, params = bc.value
+        kind = next(one for one in spec.layers if one.name == layer)
         for arr in batches:
             x = to_matrix(arr, width)
             if x.shape[0] == 0:
                 yield from_matrix(np.zeros((0, out_width)))
-                continue
-            out = _sliced(lambda s: K.forward(spec, params, s, stop_at=layer)[0], x)
-            yield from_matrix(out)
+            for start in range(0, x.shape[0], ROWS_PER_SLICE):
+                out = K.forward(spec, params, x[start : start + ROWS_PER_SLICE], stop_at=layer)[0]
+                if kind.kind == "lstm":
+                    out = out[0]
+                elif kind.kind in ("output", "sequence_output") or kind.activation == "softmax":
+                    out = K.softmax(out)
+                yield from_matrix(out)
 
     return act
 
@@ -173,5 +184,19 @@ def lstm_states(df: DataFrame, model: Model, layer: str, features: str = "featur
     )
 
 
-def argmax_col(arr: Column) -> Column:
-    return (F.array_position(arr, F.array_max(arr)) - 1).cast("int")
+def step_probabilities(df: DataFrame, model: Model, features: str = "features", out: str = "step_probs") -> DataFrame:
+    """Append ``out``: the class probabilities of a sequence network after each time step."""
+    bc, width = broadcast_model(df.sparkSession, model), _width(model)
+
+    @arrow_udf("array<array<double>>")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spec, params = bc.value
+        for arr in batches:
+            x = to_matrix(arr, width)
+            for start in range(0, max(1, x.shape[0]), ROWS_PER_SLICE):
+                probs = K.step_probabilities(spec, params, x[start : start + ROWS_PER_SLICE])
+                rows, steps, classes = probs.shape
+                offsets = pa.array(np.arange(rows + 1, dtype=np.int32) * steps)
+                yield pa.ListArray.from_arrays(offsets, from_matrix(probs.reshape(rows * steps, classes)))
+
+    return df.withColumn(out, score(F.col(features)))

@@ -176,9 +176,20 @@ def class_metrics_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.class_metrics(model_confusions(spark, data_dir), ["model_id"])
 
 
-def summary_metrics_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per saved model: test examples, accuracy and macro precision, recall and F1."""
-    return M.summary_metrics(class_metrics_models(spark, data_dir), ["model_id"])
+def summary_metrics_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per saved model: test examples, accuracy and macro precision, recall and F1.
+
+    Also writes each model's text report into ``out_dir``, a new folder.
+    """
+    out = out_dir or work_dir(spark, "model-reports")
+    model_confusions(spark, data_dir).write.parquet(f"{out}/confusions")
+    counts = spark.read.parquet(f"{out}/confusions")
+    per_class = M.class_metrics(counts, ["model_id"])
+    summary = M.summary_metrics(per_class, ["model_id"])
+    for task in EVALUATIONS:
+        own = [table.filter(F.col("model_id") == task.model_id) for table in (counts, per_class, summary)]
+        reports.write_lines(spark, reports.report_lines(f"model {task.model_id}", *own), f"{out}/report-{task.model_id}")
+    return summary
 
 
 def evaluation_report_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomnet.session import work_dir
 from loomnet.sources import records as R
 
 DAY_MICROS = 86_400 * 1_000_000
@@ -25,47 +26,54 @@ def quarantine_job(spark: SparkSession, data_dir: str, fmt: R.RecordFormat) -> D
     return R.quarantine(R.read_lines(spark, data_dir, fmt), fmt)
 
 
-def parse_digit_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_examples_job(spark, data_dir, R.DIGITS)
+def write_examples_table(spark: SparkSession, data_dir: str, fmt: R.RecordFormat, out_dir: str | None) -> DataFrame:
+    """Write the valid examples into ``out_dir``, a new folder, and read them back."""
+    path = out_dir or work_dir(spark, f"{fmt.dataset}-examples")
+    R.write_examples(parse_examples_job(spark, data_dir, fmt), path, "errorifexists")
+    return spark.read.parquet(path)
 
 
-def parse_signal_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_examples_job(spark, data_dir, R.SIGNALS)
+def write_quarantine_table(spark: SparkSession, data_dir: str, fmt: R.RecordFormat, out_dir: str | None) -> DataFrame:
+    """Write the rejected lines into ``out_dir``, a new folder, and read them back."""
+    path = out_dir or work_dir(spark, f"{fmt.dataset}-quarantine")
+    rejects = quarantine_job(spark, data_dir, fmt)
+    R.write_quarantine(rejects, path, "errorifexists")
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
-def parse_measure_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_examples_job(spark, data_dir, R.MEASURES)
+def parse_digit_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Examples table of the digit lines."""
+    return write_examples_table(spark, data_dir, R.DIGITS, out_dir)
 
 
-def quarantine_digit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_job(spark, data_dir, R.DIGITS)
+def parse_signal_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Examples table of the signal lines."""
+    return write_examples_table(spark, data_dir, R.SIGNALS, out_dir)
 
 
-def quarantine_signal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_job(spark, data_dir, R.SIGNALS)
+def parse_measure_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Examples table of the measure lines."""
+    return write_examples_table(spark, data_dir, R.MEASURES, out_dir)
 
 
-def quarantine_measure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_job(spark, data_dir, R.MEASURES)
+def quarantine_digit_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Table of rejected digit lines, with reasons."""
+    return write_quarantine_table(spark, data_dir, R.DIGITS, out_dir)
 
 
-def split_examples(spark: SparkSession, data_dir: str, fmt: R.RecordFormat, split: str) -> DataFrame:
-    """Valid examples of one split (``train`` or ``test``) of a dataset."""
-    return R.under(parse_examples_job(spark, data_dir, fmt), f"{fmt.dataset}/{split}/")
+def quarantine_signal_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Table of rejected signal lines, with reasons."""
+    return write_quarantine_table(spark, data_dir, R.SIGNALS, out_dir)
 
 
-def ingest_to_tables(spark: SparkSession, data_dir: str, fmt: R.RecordFormat, examples_path: str, quarantine_path: str) -> None:
-    """Validate a line table once and write both the examples and the quarantine tables.
+def quarantine_measure_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Table of rejected measure lines, with reasons."""
+    return write_quarantine_table(spark, data_dir, R.MEASURES, out_dir)
 
-    The checked lines are computed once and persisted, so the two writes share one scan and
-    one collapse of re-landings.
-    """
-    checked = R.checked_lines(R.read_lines(spark, data_dir, fmt), fmt).persist()
-    try:
-        R.write_examples(R.examples_from(checked), examples_path)
-        R.write_quarantine(R.quarantine_from(checked), quarantine_path)
-    finally:
-        checked.unpersist()
+
+def split_examples(spark: SparkSession, data_dir: str, fmt: R.RecordFormat, split: str) -> DataFrame:
+    """Valid examples of one split (``train`` or ``test``) of a dataset."""
+    return R.under(parse_examples_job(spark, data_dir, fmt), f"{fmt.dataset}/{split}/")
 
 
 def _file_counts(spark: SparkSession, data_dir: str, fmt: R.RecordFormat) -> DataFrame:
@@ -155,26 +163,23 @@ def approx_distinct_lines(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid examples per dataset, split and class, zero counts included, with their share."""
-    parts = []
-    for fmt in R.FORMATS:
-        lines = R.read_lines(spark, data_dir, fmt)
-        splits = (
-            lines.select(R.dataset_of(F.col("file_name")).alias("dataset"), R.split_of(F.col("file_name")).alias("split"))
-            .distinct()
-            .withColumn("label", F.explode(F.sequence(F.lit(0), F.lit(fmt.num_classes - 1))))
-        )
-        counts = (
-            R.parse_examples(lines, fmt)
-            .groupBy(R.dataset_of(F.col("file_name")).alias("dataset"), R.split_of(F.col("file_name")).alias("split"), "label")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        parts.append(splits.join(counts, ["dataset", "split", "label"], "left"))
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Valid examples per dataset, split and class, with their share.
+
+    Every class of both splits has a row, also where no file of a split has landed.
+    """
+    cells = [(fmt.dataset, split, label) for fmt in R.FORMATS for split in ("train", "test") for label in range(fmt.num_classes)]
+    grid = spark.createDataFrame(cells, "dataset string, split string, label int")
+    parts = [
+        parse_examples_job(spark, data_dir, fmt)
+        .groupBy(R.dataset_of(F.col("file_name")).alias("dataset"), R.split_of(F.col("file_name")).alias("split"), "label")
+        .agg(F.count(F.lit(1)).alias("n"))
+        for fmt in R.FORMATS
+    ]
+    counts = parts[0].unionByName(parts[1]).unionByName(parts[2])
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     total = F.sum(n).over(Window.partitionBy("dataset", "split"))
-    return union.select(
-        "dataset", "split", F.col("label").cast("int"), n.alias("n"), F.try_divide(n.cast("double"), total.cast("double")).alias("share")
+    return grid.join(counts, ["dataset", "split", "label"], "left").select(
+        "dataset", "split", "label", n.alias("n"), F.try_divide(n.cast("double"), total.cast("double")).alias("share")
     )
 
 
@@ -184,8 +189,8 @@ def _valid_with_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(fmt.dataset).alias("dataset"),
             R.split_of(F.col("file_name")).alias("split"),
             "line_id",
-            # -0.0 and 0.0 are the same value; normalise so equality joins and groups agree.
-            F.transform("features", lambda v: v + F.lit(0.0)).alias("features"),
+            # Two hashes with different starts, 128 bits, stand for the values; both take -0.0 for 0.0.
+            F.struct(F.xxhash64("features"), F.xxhash64(F.lit(1), "features")).alias("features"),
             "label",
         )
         for fmt in R.FORMATS
@@ -196,9 +201,8 @@ def _valid_with_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of at least two examples of a dataset with equal feature values.
 
-    Grouping hashes the whole feature array, so equal arrays meet in one task whatever
-    their file; the aggregate is partial, so a value that recurs very often is combined
-    map-side before the shuffle.
+    Examples are grouped by a 128-bit hash of their values, so no feature array is shuffled; the
+    aggregate is partial, so a value that recurs very often is combined map-side.
     """
     ex = _valid_with_dataset(spark, data_dir)
     groups = ex.groupBy("dataset", "features").agg(

@@ -4,14 +4,17 @@ one value) and the dense measurement network, all by parameter averaging across
 Every job validates its lines once (examples and quarantined rejects are written side by
 side), shards the examples once, trains round by round (see
 :mod:`loomnet.operators.averaging`), writes a history row per step and trainable layer, a
-checkpoint after every epoch (the LSTM every 10, the dense network every 25) and the final model table, and returns that table in the
-``model_params`` layout.  Job folders are named by the run, under the session's checkpoint
-folder unless the caller names one, so re-running a stopped job resumes after its last
-finished epoch.
+checkpoint after every epoch (the LSTM every 10, the dense network every 25) and the final
+model table, and returns that table in the ``model_params`` layout.
+
+A run's folder is named after its input lines, settings and first weights, below the shared
+folder or the one that the caller names.  A stopped job thus resumes after its last finished
+epoch, in any session, while changed data or settings start a new run.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import os
 
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loomnet.functions import spec as SP
 from loomnet.operators import averaging as A
-from loomnet.session import ensure_checkpoint_dir
+from loomnet.session import job_dir
 from loomnet.sources import records as R
 from loomnet.sources.models import load_model
 
@@ -31,12 +34,23 @@ AVERAGING_INIT_MODEL = 7305  # dense 4-10-10-3 network trained with Adam
 def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """A stable folder for one job over one data folder, under the shared checkpoint folder."""
     tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return os.path.join(ensure_checkpoint_dir(spark), "loomnet-runs", f"{job}-{tag}")
+    return job_dir(spark, f"{job}-{tag}")
+
+
+def run_key(lines: DataFrame, state: A.TrainState, cfg: A.TrainConfig) -> str:
+    """Fingerprint of what decides a training's result, apart from the number of epochs."""
+    rows = F.xxhash64("line_id", "file_name", "line_no", "line", "landed_at").cast("decimal(38,0)")
+    data = lines.agg(F.count(F.lit(1)), F.sum(rows)).first()
+    settings = dataclasses.replace(cfg, epochs=0, checkpoint_every=0)
+    digest = hashlib.sha256(repr((tuple(data), settings, state.spec.to_json(), state.t)).encode())
+    for tensors in (state.params, *state.slots.values()):
+        for key in sorted(tensors):
+            digest.update(repr(key).encode() + tensors[key].tobytes())
+    return digest.hexdigest()[:16]
 
 
-def training_examples(spark: SparkSession, data_dir: str, fmt: R.RecordFormat, out_dir: str, split: str = "train") -> DataFrame:
-    """Validate the split's lines once; write ``<out>/examples`` and ``<out>/quarantine``."""
-    lines = R.under(R.read_lines(spark, data_dir, fmt), f"{fmt.dataset}/{split}/")
+def training_examples(spark: SparkSession, lines: DataFrame, fmt: R.RecordFormat, out_dir: str) -> DataFrame:
+    """Validate the lines once; write ``<out>/examples`` and ``<out>/quarantine``."""
     checked = R.checked_lines(lines, fmt).persist()
     try:
         R.write_quarantine(R.quarantine_from(checked), os.path.join(out_dir, "quarantine"))
@@ -56,8 +70,9 @@ def _run(
     out_dir: str | None,
     first_epoch: int = 1,
 ) -> DataFrame:
-    out = out_dir or run_dir(spark, data_dir, job)
-    examples = training_examples(spark, data_dir, fmt, out)
+    lines = R.under(R.read_lines(spark, data_dir, fmt), f"{fmt.dataset}/train/")
+    out = os.path.join(out_dir or run_dir(spark, data_dir, job), run_key(lines, state, cfg))
+    examples = training_examples(spark, lines, fmt, out)
     A.train(spark, examples, state, cfg, out, first_epoch)
     return spark.read.parquet(os.path.join(out, "model", "params"))
 

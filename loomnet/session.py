@@ -8,8 +8,10 @@ temporary folder, so tests and single-machine runs work out of the box.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +60,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def job_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a job that later sessions continue, below the configured shared folder itself.
+
+    Spark puts a new subfolder for each session under ``spark.checkpoint.dir``, where another
+    session would not find it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return os.path.join(root, "loomnet-jobs", name)
+
+
+@cache
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors of a cluster, once per session."""
+    if not spark.sparkContext.master.startswith(("local[", "local*")) and spark.sparkContext.master != "local":
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="loomnet-package-"), "loomnet")
+        spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder, under the shared checkpoint folder, for the tables one job writes."""
     root = ensure_checkpoint_dir(spark)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import numpy as np
 
 from loomnet.functions import kernels as K
-from loomnet.functions.spec import Layer, NetSpec
+from loomnet.functions.optim import xavier_init
+from loomnet.functions.spec import Layer, NetSpec, lstm_classifier
 
 
 def test_softmax_and_loss():
@@ -142,3 +145,19 @@ def test_lstm_backward_matches_numeric_gradient():
     grads = K.backward(spec, params, caches, d)
     for key in params:
         np.testing.assert_allclose(grads[key], _numeric_grad(loss, params[key]), rtol=1e-4, atol=1e-7)
+
+
+def test_scoring_pool_equals_training_pool():
+    x = np.random.default_rng(4).normal(size=(3, 2, 9, 8))
+    for kernel, stride in (((2, 2), (2, 2)), ((3, 2), (1, 2)), ((2, 3), (3, 1))):
+        np.testing.assert_array_equal(K.maxpool(x, kernel, stride), K.maxpool_forward(x, kernel, stride)[0])
+
+
+def test_step_probabilities_end_with_the_networks_output():
+    spec = lstm_classifier(steps=5, width=2, activation="tanh")
+    params = xavier_init(spec)
+    x = np.random.default_rng(5).normal(size=(4, 10))
+    steps = K.step_probabilities(spec, params, x)
+    assert steps.shape == (4, 5, 6)
+    np.testing.assert_allclose(steps[:, -1], K.softmax(K.forward(spec, params, x)[0]))
+    np.testing.assert_allclose(steps[:, 0], K.step_probabilities(dataclasses.replace(spec, input_shape=(1, 2)), params, x[:, :2])[:, 0])

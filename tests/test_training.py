@@ -4,6 +4,7 @@ updater arithmetic against worked cases, and learning on a small made-up table."
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 
 import numpy as np
 import pytest
@@ -128,3 +129,31 @@ def test_two_levels_average_like_one_and_every_worker_has_a_task(spark, tmp_path
     dealt = spark.read.parquet(str(tmp_path / "wide/shards")).repartitionById(3, F.col("worker").cast("int"))
     assert dealt.select("worker", F.spark_partition_id().alias("task")).distinct().count() == 3
     assert dealt.where(F.spark_partition_id() != F.col("worker")).count() == 0
+
+
+def test_a_run_resumes_but_other_data_start_anew(spark, tmp_path, monkeypatch):
+    # Made-up lines for the test.
+    def lines(shift):
+        rows = [(i, "measures/train/a.csv", i, f"{i % 7 + shift},1,2,3,{i % 3}", dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 5)) for i in range(1, 65)]
+        folder = str(tmp_path / f"data{shift}")
+        spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string, written_at timestamp, landed_at timestamp").write.parquet(f"{folder}/measure_lines.parquet")
+        return folder
+
+    epochs = []
+    step = A.run_round
+    monkeypatch.setattr(A, "run_round", lambda spark, shards, r, state, *rest: epochs.append(state.epoch) or step(spark, shards, r, state, *rest))
+    first, out = lines(0), str(tmp_path / "runs")
+    T.train_measure_mlp(spark, first, out, epochs=2)
+    T.train_measure_mlp(spark, first, out, epochs=3)
+    assert epochs == [1, 2, 3]
+    T.train_measure_mlp(spark, lines(1), out, epochs=1)
+    assert epochs == [1, 2, 3, 1]
+
+
+def test_resuming_needs_the_whole_optimizer_state():
+    state = A.TrainState.fresh(mlp())
+    model = A.state_model(state)
+    assert A.TrainState.from_model(model).params.keys() == state.params.keys()
+    del model.tensors[("fc1", "W", "m")]
+    with pytest.raises(ValueError, match="lacks m of"):
+        A.TrainState.from_model(model)
