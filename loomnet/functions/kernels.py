@@ -167,16 +167,14 @@ def lstm_forward(x_seq: np.ndarray, W, RW, b, P, activation: str, keep: bool = F
 
 def lstm_backward(dh_seq, cache, W, RW, P, activation: str):
     u = RW.shape[0]
-    dW = np.zeros_like(W)
-    dRW = np.zeros_like(RW)
-    db = np.zeros(4 * u)
+    dz_steps = []
     dP = np.zeros((3, u)) if P is not None else None
     p_i, p_f, p_o = (P[0], P[1], P[2]) if P is not None else (0.0, 0.0, 0.0)
     n = dh_seq.shape[0]
     dh_next = np.zeros((n, u))
     dc_next = np.zeros((n, u))
     for t in range(len(cache) - 1, -1, -1):
-        x, h_prev, c_prev, i, f, o, g, zg, c, phi_c = cache[t]
+        _, _, c_prev, i, f, o, g, zg, c, phi_c = cache[t]
         dh = dh_seq[:, t, :] + dh_next
         do = dh * phi_c
         dzo = do * o * (1.0 - o)
@@ -185,16 +183,18 @@ def lstm_backward(dh_seq, cache, W, RW, P, activation: str):
         dzf = dc * c_prev * f * (1.0 - f)
         dzg = dc * i * activate_grad(zg, g, activation)
         dz = np.concatenate([dzi, dzf, dzo, dzg], axis=1)
-        dW += x.T @ dz
-        dRW += h_prev.T @ dz
-        db += dz.sum(axis=0)
+        dz_steps.append(dz)
         if dP is not None:
             dP[0] += (dzi * c_prev).sum(axis=0)
             dP[1] += (dzf * c_prev).sum(axis=0)
             dP[2] += (dzo * c).sum(axis=0)
-        dh_next = dz @ RW.T
-        dc_next = dc * f + dzi * p_i + dzf * p_f
-    return dW, dRW, db, dP
+        if t:
+            dh_next = dz @ RW.T
+            dc_next = dc * f + dzi * p_i + dzf * p_f
+    # One product over all steps: adding up weight-sized products step by step is bound by memory.
+    dz = np.concatenate(dz_steps[::-1])
+    x, h_prev = (np.concatenate([step[k] for step in cache]) for k in (0, 1))
+    return x.T @ dz, h_prev.T @ dz, dz.sum(axis=0), dP
 
 
 # ----------------------------------------------------------------------------- network
