@@ -8,13 +8,18 @@ stand for the same value in the document, nearly throughout.  A document is cont
 when it holds at least half of the item's windows in this way.
 
 The benchmark is read in blocks of bounded size, so that each block's table can be broadcast; every
-document is held against every block, and documents are never moved.  An item shorter than a window
-contaminates only a document that consists of it.  Null and empty texts match nothing.  Repeated rows
-are treated alike, and columns other than those named are passed through or ignored.
+document is held against every block, and documents are never moved.
+
+Every item can be found, however short it is.  One shorter than a window is looked up by windows of
+its own length.  One with fewer than two windows (a short one, or one made of numbers and names) is
+also looked up by its words as they stand, without placeholders; below the width of a window it must
+then be there as written, but for case and white space.  Null and empty texts match nothing.  Repeated
+rows are treated alike, and columns other than those named are passed through or ignored.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from string import punctuation
@@ -44,6 +49,8 @@ class Templates(NamedTuple):
     words: np.ndarray  # hashes; placeholders have small numbers
     values: np.ndarray  # hashes of what stood there
     offsets: np.ndarray
+    written: np.ndarray  # hashes of all words before any became a placeholder
+    written_offsets: np.ndarray
 
 
 def templates(texts: pa.Array) -> Templates:
@@ -51,12 +58,14 @@ def templates(texts: pa.Array) -> Templates:
     codes, words, offsets = word_codes(texts)
     cores = pc.utf8_trim(words, characters=punctuation + "«»„“”‘’…–—€£")
     lower = pc.utf8_lower(cores)
-    hashes = pd.util.hash_array(lower.to_numpy(zero_copy_only=False), categorize=False) | np.uint64(4)
+    worded = pc.greater(pc.binary_length(cores), 0)
+    hashes = pd.util.hash_array(pc.if_else(worded, lower, words).to_numpy(zero_copy_only=False), categorize=False) | np.uint64(4)
     number = pc.match_substring_regex(cores, r"^[0-9][0-9.,:/]*$").to_numpy(zero_copy_only=False)
     unit = pc.is_in(lower, pa.array(UNITS, lower.type)).to_numpy(zero_copy_only=False)
     title = pc.and_(pc.utf8_is_title(cores), pc.greater(pc.utf8_length(cores), 1)).to_numpy(zero_copy_only=False)
     ends = pc.match_substring_regex(words, r"[.!?:][^\w]*$").to_numpy(zero_copy_only=False)
-    filled = (pc.binary_length(cores).to_numpy(zero_copy_only=False) > 0)[codes]
+    written, written_offsets = hashes[codes], offsets
+    filled = worded.to_numpy(zero_copy_only=False)[codes]
     offsets, codes = np.concatenate([[0], np.cumsum(filled)])[offsets], codes[filled]
 
     first = np.zeros(len(codes) + 1, bool)
@@ -73,20 +82,44 @@ def templates(texts: pa.Array) -> Templates:
     kind[name] = NAME
     kept = ~(name & behind(name))
     values = hashes[codes]
-    return Templates(np.where(kind > 0, kind, values)[kept], values[kept], np.concatenate([[0], np.cumsum(kept)])[offsets])
+    return Templates(np.where(kind > 0, kind, values)[kept], values[kept], np.concatenate([[0], np.cumsum(kept)])[offsets], written, written_offsets)
+
+
+def inner_windows(words: np.ndarray, offsets: np.ndarray, width: int, least_plain: float = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and place of every window of ``width`` words with ``least_plain`` plain ones at least."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    hashes = window_hashes(words, width)
+    plain = np.concatenate([[0], np.cumsum(words > UNIT)])
+    whole = np.flatnonzero((text[: len(hashes)] == text[width - 1 :]) & (plain[width:] - plain[:-width] >= least_plain)) if len(hashes) else np.zeros(0, np.int64)
+    return hashes[whole], text[whole], whole - offsets[text[whole]]
 
 
 def windows(found: Templates, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text and place of every window with enough plain words; a shorter text is one window."""
     sizes = np.diff(found.offsets)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    hashes = window_hashes(found.words, width)
-    plain = np.concatenate([[0], np.cumsum(found.words > UNIT)])
-    whole = np.flatnonzero((text[: len(hashes)] == text[width - 1 :]) & (2 * (plain[width:] - plain[:-width]) >= width)) if len(hashes) else np.zeros(0, np.int64)
+    hashes, text, place = inner_windows(found.words, found.offsets, width, width / 2)
     short = np.flatnonzero((sizes > 0) & (sizes < width))
     short_hashes = [window_hashes(found.words[a:b], int(b - a))[0] for a, b in zip(found.offsets[short], found.offsets[short + 1])]
-    place = whole - found.offsets[text[whole]]
-    return np.concatenate([hashes[whole], np.array(short_hashes, np.uint64)]), np.concatenate([text[whole], short]), np.concatenate([place, np.zeros(len(short), np.int64)])
+    return np.concatenate([hashes, np.array(short_hashes, np.uint64)]), np.concatenate([text, short]), np.concatenate([place, np.zeros(len(short), np.int64)])
+
+
+def joined(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    hashes, text, place = (np.concatenate(arrays) for arrays in zip(*parts))
+    return hashes, text, place
+
+
+def lookup(table: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Every pair of a place in ``hashes`` and one in the sorted ``table`` that hold the same."""
+    if len(table):
+        begin = np.searchsorted(table, hashes, side="left")
+        near = np.flatnonzero(table[np.minimum(begin, len(table) - 1)] == hashes)
+        for i, a, b in zip(near.tolist(), begin[near].tolist(), np.searchsorted(table, hashes[near], side="right").tolist()):
+            for j in range(a, b):
+                yield i, j
+
+
+def plain_writing(text: str) -> str:
+    return " ".join(text.lower().split())
 
 
 class Benchmark:
@@ -99,6 +132,28 @@ class Benchmark:
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item, self.place = hashes[order], item[order], place[order]
         self.n_windows = np.bincount(item, minlength=len(ids))
+        sizes = np.diff(self.templates.offsets)
+        plain = np.bincount(np.repeat(np.arange(len(ids)), sizes), self.templates.words > UNIT, len(ids))
+        self.short_sizes = np.unique(sizes[(sizes < width) & (2 * plain >= width)]).tolist()
+        self._index_writing(texts)
+
+    def _index_writing(self, texts: pa.Array) -> None:
+        """Windows of the words as they stand, for items with fewer than two windows of template words."""
+        offsets = self.templates.written_offsets
+        sizes = np.minimum(np.diff(offsets), self.width)
+        sizes[self.n_windows > 1] = 0
+        self.written_sizes = np.unique(sizes[sizes > 0]).tolist()
+        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for size in self.written_sizes:
+            hashes, item, place = inner_windows(self.templates.written, offsets, size)
+            own = sizes[item] == size
+            parts.append((hashes[own], item[own], place[own]))
+        hashes, item, _ = joined(parts)
+        order = np.argsort(hashes, kind="stable")
+        self.written, self.written_item = hashes[order], item[order]
+        self.n_written = np.bincount(item, minlength=len(self.ids))
+        short = np.flatnonzero((sizes > 0) & (sizes < self.width)).tolist()
+        self.writing = {i: plain_writing(texts[i].as_py()) for i in short}
 
     def _agree(self, found: Templates, at: int, item: int, places: list[int], shift: int) -> bool:
         """Whether nearly all placeholders under the windows stand for each other consistently."""
@@ -115,22 +170,33 @@ class Benchmark:
     def search(self, texts: pa.Array, least_share: float) -> list[tuple[int, int, int, int]]:
         """Text, item, windows found and windows of the item, for each contamination."""
         found = templates(texts)
-        hashes, text, place = windows(found, self.width)
-        begin = np.searchsorted(self.hashes, hashes, side="left")
-        near = np.flatnonzero(self.hashes[np.minimum(begin, len(self.hashes) - 1)] == hashes) if len(self.hashes) else begin[:0]
+        hashes, text, place = joined([windows(found, self.width), *(inner_windows(found.words, found.offsets, size, self.width / 2) for size in self.short_sizes)])
         groups: dict[tuple[int, int], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for i, a, b in zip(near.tolist(), begin[near].tolist(), np.searchsorted(self.hashes, hashes[near], side="right").tolist()):
-            for j in range(a, b):
-                at = int(self.place[j])
-                groups[int(text[i]), int(self.item[j])][int(place[i]) - at].append(at)
-        out = []
+        for i, j in lookup(self.hashes, hashes):
+            at = int(self.place[j])
+            groups[int(text[i]), int(self.item[j])][int(place[i]) - at].append(at)
+        out = {}
         for (row, item), shifts in groups.items():
             begin = int(found.offsets[row])
             matched = {p for shift, places in shifts.items() if self._agree(found, begin, item, places, shift) for p in places}
             total = int(self.n_windows[item])
             if matched and len(matched) >= least_share * total:
-                out.append((row, item, len(matched), total))
-        return out
+                out[row, item] = len(matched), total
+        for (row, item), matched in self._written_windows(found, texts).items():
+            total = int(self.n_written[item])
+            if len(matched) >= least_share * total:
+                out.setdefault((row, item), (len(matched), total))
+        return [(*pair, *counts) for pair, counts in out.items()]
+
+    def _written_windows(self, found: Templates, texts: pa.Array) -> dict[tuple[int, int], set[int]]:
+        """For each text and item, the item's windows of words as they stand that the text holds."""
+        groups: dict[tuple[int, int], set[int]] = defaultdict(set)
+        if self.written_sizes:
+            hashes, text, _ = joined([inner_windows(found.written, found.written_offsets, size) for size in self.written_sizes])
+            for i, j in lookup(self.written, hashes):
+                groups[int(text[i]), int(self.written_item[j])].add(j)
+        rows = {row: plain_writing(texts[row].as_py()) for row in {row for row, item in groups if item in self.writing}}
+        return {(row, item): matched for (row, item), matched in groups.items() if item not in self.writing or re.search(rf"(?<!\w){re.escape(self.writing[item])}(?!\w)", rows[row])}
 
 
 def benchmark_blocks(benchmark: DataFrame, width: int, block_chars: int) -> Iterator[Benchmark]:

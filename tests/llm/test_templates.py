@@ -57,6 +57,27 @@ def test_placeholders_must_agree(spark):
     assert [r.doc_id for r in contaminations(docs, item).collect()] == [1]
 
 
+def test_every_item_is_found_in_longer_texts(spark):
+    items = {
+        1: "What is the capital of France?",
+        2: "What comes next: 2, 4, 8, 16, 32, 64, 128?",
+        3: "Who wrote Hamlet?",
+        4: "2 + 2 = ?",
+        5: "Which of these rivers is the longest one?",
+    }
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    texts = {k: f"{filler(k)}\n{text} {filler(k + 10)}" for k, text in items.items()}
+    texts |= {
+        6: f'{filler(6)} ("what is the capital of Spain") {filler(16)}',
+        20: f"{filler(20)} who wrote Hamlet and 2 - 2 = ? {filler(30)}",
+        21: f"{filler(21)} What comes next: 3, 9, 27, 81, 243, 729, 2187? {filler(31)}",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in contaminations(docs, benchmark).collect())
+    assert found == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 1)]
+    assert sorted(r.doc_id for r in clean_documents(docs, benchmark).collect()) == [20, 21]
+
+
 def test_empty_tables(spark, benchmark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert contaminations(docs.limit(0), benchmark).count() == 0
