@@ -5,7 +5,8 @@ count as one) and units (known words behind a number) become typed placeholders,
 case and punctuation.  Windows of template words are looked up in a hash table of the benchmark's
 windows.  Where they meet, the placeholders must also agree: the same value of the question must
 stand for the same value in the document, nearly throughout.  A document is contaminated by an item
-when it holds at least half of the item's windows in this way.
+when it holds at least half of the item's windows in this way, or a quotation: ``LEAST_RUN`` successive
+windows of an item, whatever its length.
 
 The benchmark is read in blocks of bounded size, so that each block's table can be broadcast; every
 document is held against every block, and documents are never moved.
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from string import punctuation
 from typing import NamedTuple
 
@@ -40,6 +41,7 @@ UNITS = (
     "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
     "dollar dollars cent cents euro euros degree degrees percent kmh mph meter meters metre metres"
 ).split()
+LEAST_RUN = 32
 MATCH_SCHEMA = "doc_id long, item_id long, matched_windows long, item_windows long"
 
 
@@ -118,6 +120,12 @@ def lookup(table: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
                 yield i, j
 
 
+def has_run(numbers: Collection[int], length: int) -> bool:
+    """Whether ``length`` successive numbers are among ``numbers``, which are all different."""
+    ordered = sorted(numbers)
+    return any(last - first == length - 1 for first, last in zip(ordered, ordered[length - 1 :]))
+
+
 def plain_writing(text: str) -> str:
     return " ".join(text.lower().split())
 
@@ -131,6 +139,7 @@ class Benchmark:
         hashes, item, place = windows(self.templates, width)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item, self.place = hashes[order], item[order], place[order]
+        self.in_order = np.sort((item << 32) + place)
         self.n_windows = np.bincount(item, minlength=len(ids))
         sizes = np.diff(self.templates.offsets)
         plain = np.bincount(np.repeat(np.arange(len(ids)), sizes), self.templates.words > UNIT, len(ids))
@@ -148,9 +157,9 @@ class Benchmark:
             hashes, item, place = inner_windows(self.templates.written, offsets, size)
             own = sizes[item] == size
             parts.append((hashes[own], item[own], place[own]))
-        hashes, item, _ = joined(parts)
+        hashes, item, place = joined(parts)
         order = np.argsort(hashes, kind="stable")
-        self.written, self.written_item = hashes[order], item[order]
+        self.written, self.written_item, self.written_place = hashes[order], item[order], place[order]
         self.n_written = np.bincount(item, minlength=len(self.ids))
         short = np.flatnonzero((sizes > 0) & (sizes < self.width)).tolist()
         self.writing = {i: plain_writing(texts[i].as_py()) for i in short}
@@ -167,7 +176,7 @@ class Benchmark:
                 best[side][pair[side]] = max(best[side][pair[side]], n)
         return all(4 * sum(side.values()) >= 3 * len(covered) for side in best)
 
-    def search(self, texts: pa.Array, least_share: float) -> list[tuple[int, int, int, int]]:
+    def search(self, texts: pa.Array, least_share: float, least_run: int = LEAST_RUN) -> list[tuple[int, int, int, int]]:
         """Text, item, windows found and windows of the item, for each contamination."""
         found = templates(texts)
         hashes, text, place = joined([windows(found, self.width), *(inner_windows(found.words, found.offsets, size, self.width / 2) for size in self.short_sizes)])
@@ -178,23 +187,24 @@ class Benchmark:
         out = {}
         for (row, item), shifts in groups.items():
             begin = int(found.offsets[row])
-            matched = {p for shift, places in shifts.items() if self._agree(found, begin, item, places, shift) for p in places}
+            agreed = [set(places) for shift, places in shifts.items() if self._agree(found, begin, item, places, shift)]
+            matched = set().union(*agreed)
             total = int(self.n_windows[item])
-            if matched and len(matched) >= least_share * total:
+            if matched and (len(matched) >= least_share * total or any(has_run(np.searchsorted(self.in_order, [(item << 32) + p for p in places]).tolist(), least_run) for places in agreed)):
                 out[row, item] = len(matched), total
         for (row, item), matched in self._written_windows(found, texts).items():
             total = int(self.n_written[item])
-            if len(matched) >= least_share * total:
+            if len(matched) >= least_share * total or has_run(matched, least_run):
                 out.setdefault((row, item), (len(matched), total))
         return [(*pair, *counts) for pair, counts in out.items()]
 
     def _written_windows(self, found: Templates, texts: pa.Array) -> dict[tuple[int, int], set[int]]:
-        """For each text and item, the item's windows of words as they stand that the text holds."""
+        """For each text and item, the places of the item's windows of words as they stand that the text holds."""
         groups: dict[tuple[int, int], set[int]] = defaultdict(set)
         if self.written_sizes:
             hashes, text, _ = joined([inner_windows(found.written, found.written_offsets, size) for size in self.written_sizes])
             for i, j in lookup(self.written, hashes):
-                groups[int(text[i]), int(self.written_item[j])].add(j)
+                groups[int(text[i]), int(self.written_item[j])].add(int(self.written_place[j]))
         rows = {row: plain_writing(texts[row].as_py()) for row in {row for row, item in groups if item in self.writing}}
         return {(row, item): matched for (row, item), matched in groups.items() if item not in self.writing or re.search(rf"(?<!\w){re.escape(self.writing[item])}(?!\w)", rows[row])}
 

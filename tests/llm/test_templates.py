@@ -78,6 +78,15 @@ def test_every_item_is_found_in_longer_texts(spark):
     assert sorted(r.doc_id for r in clean_documents(docs, benchmark).collect()) == [20, 21]
 
 
+def test_long_quotations_are_found(spark):
+    passage = filler(1, 800).split()
+    numbers = [str(7 * i) for i in range(400)]
+    benchmark = spark.createDataFrame([(1, " ".join(passage)), (2, " ".join(numbers))], "item_id long, text string")
+    parts = {1: passage[200:500], 2: numbers[100:200], 20: passage[200:220], 21: numbers[100:120]}
+    docs = spark.createDataFrame([(k, f"{filler(k + 10)} {' '.join(part)} {filler(k + 40)}") for k, part in parts.items()], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in contaminations(docs, benchmark).collect()) == [(1, 1), (2, 2)]
+
+
 def test_empty_tables(spark, benchmark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert contaminations(docs.limit(0), benchmark).count() == 0
