@@ -28,7 +28,8 @@ NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "noframes", "xmp"}
 HIDDEN = {"head", "script", "style", "title", "noscript", "iframe", "noframes", "template", "datalist", "svg", "math", "object", "audio", "video", "canvas"}
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+VOID = {"area", "base", "basefont", "bgsound", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "menu", "dl", "table", "blockquote", "pre", "figure", "hr"}
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "fieldset", "figcaption", "footer", "form", "header", "html", "legend", "li", "main", "nav", "optgroup", "option", "section", "summary"}
 CELLS = {"td", "th"}
@@ -148,7 +149,14 @@ class Page:
         self.lists: list[int | None] = []
         self.spans: list[int] = []
 
+    def _end_head(self) -> None:
+        """What can't stand in a head ends it, as authors may leave out its end tag and that of the body."""
+        if self.open and self.open[-1] == "head":
+            self._pop()
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         closes, stops = IMPLIED_ENDS.get(tag, (set(), set()))
         if closes:
             self._end_nearest(closes, stops)
@@ -235,8 +243,10 @@ class Page:
             flow.end_line(2 if tag in SPACED and not (self.lists and tag in ("ul", "ol", "menu")) else 1)
 
     def text(self, text: str) -> None:
+        text = unescape(text) if "&" in text else text
+        if text.strip(" \t\n\r\f"):
+            self._end_head()
         if text and self.hidden_from is None:
-            text = unescape(text) if "&" in text else text
             if self.count["pre"]:
                 self.flows[-1].verbatim(text)
             else:

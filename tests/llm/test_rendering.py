@@ -21,6 +21,9 @@ CASES = {
     "<td>a</td><td>b</td></tr></table></li>c": "abc",
     "<table><tr><td><table><tr><td>in<td>ner</table><td>out</table>": "in | ner | out",
     "<textarea>a<b></textarea><select><option>x<option>y</select>": "a<b>\nx\ny",
+    "<head><title>T</title><p>Hello": "Hello",
+    "<html><head><meta name=a><bgsound src=b><style>p{}</style>\n Hello <b>you</b></head>!": "Hello you!",
+    "<head><template><p>no</template><link rel=a><br>yes": "yes",
     "": "",
 }
 
