@@ -24,6 +24,9 @@ CASES = {
     "<head><title>T</title><p>Hello": "Hello",
     "<html><head><meta name=a><bgsound src=b><style>p{}</style>\n Hello <b>you</b></head>!": "Hello you!",
     "<head><template><p>no</template><link rel=a><br>yes": "yes",
+    "<a title=Bob's>Hello</a> <i \">it's</i> <b a=5\"hidden\">me</b>": "Hello it's me",
+    "<a title = 'x>y' alt=\"a>b\"c=>Hello<br/>you": "Hello\nyou",
+    "a<a title='x>lost": "a",
     "": "",
 }
 
