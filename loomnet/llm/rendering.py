@@ -29,7 +29,13 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "noframes", "xmp"}
-HIDDEN = {"head", "script", "style", "title", "noscript", "iframe", "noframes", "template", "datalist", "svg", "math", "object", "audio", "video", "canvas"}
+HIDDEN = {"head", "script", "style", "title", "noscript", "iframe", "noframes", "template", "datalist", "object", "audio", "video", "canvas"}
+#: Parts of drawings (svg) and formulas (math) that are not shown, and those that hold HTML again.
+HIDDEN_FOREIGN = {"annotation", "annotation-xml", "clippath", "defs", "desc", "marker", "mask", "metadata", "mphantom", "pattern", "symbol"}
+HOLDS_HTML = {"foreignobject", "desc", "title", "annotation-xml", "mi", "mn", "mo", "ms", "mtext"}
+ENDS_FOREIGN = set("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+#: Parts of a formula whose own parts stand apart.
+APART = {"mfrac", "mover", "mroot", "mtable", "mtr", "munder", "munderover"}
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "basefont", "bgsound", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "menu", "dl", "table", "blockquote", "pre", "figure", "hr"}
@@ -144,6 +150,7 @@ class Page:
 
     def __init__(self) -> None:
         self.open: list[str] = []
+        self.foreign = [False]  # whether the page, and each open element, holds parts of a drawing or formula
         self.count: Counter[str] = Counter()
         self.hidden_from: int | None = None
         self.flows = [Flow()]
@@ -159,6 +166,11 @@ class Page:
     def start(self, tag: str, attributes: str) -> None:
         if tag not in IN_HEAD:
             self._end_head()
+        while self.foreign[-1] and tag in ENDS_FOREIGN:
+            self._pop()
+        foreign = self.foreign[-1] or tag in ("svg", "math")
+        if foreign and attributes.endswith("/"):
+            return
         closes, stops = IMPLIED_ENDS.get(tag, (set(), set()))
         if closes:
             self._end_nearest(closes, stops)
@@ -175,7 +187,13 @@ class Page:
             return
         if self.hidden_from is None and (tag in HIDDEN or "hidden" in values or NOT_SHOWN.search(values.get("style", "")) or (tag == "dialog" and "open" not in values)):
             self.hidden_from = len(self.open)
+        if self.hidden_from is None and foreign:
+            if tag in HIDDEN_FOREIGN or values.get("display") == "none" or values.get("visibility") in ("hidden", "collapse"):
+                self.hidden_from = len(self.open)
+            elif tag == "text" or (tag == "tspan" and ("x" in values or "y" in values)) or (self.open and self.open[-1] in APART):
+                flow.space = True
         self.open.append(tag)
+        self.foreign.append(foreign and tag not in HOLDS_HTML)
         self.count[tag] += 1
         if self.hidden_from is not None:
             return
@@ -224,6 +242,7 @@ class Page:
     def _pop(self) -> None:
         tag = self.open.pop()
         self.count[tag] -= 1
+        foreign = self.foreign.pop()
         if self.hidden_from is not None:
             if self.hidden_from == len(self.open):
                 self.hidden_from = None
@@ -232,6 +251,8 @@ class Page:
             self.tables[-1].rows[-1].append((self.flows.pop().finish(), self.spans.pop()))
             return
         flow = self.flows[-1]
+        if (foreign and tag == "text") or (self.open and self.open[-1] in APART):
+            flow.space = True
         if tag in ("ul", "ol", "menu"):
             self.lists.pop()
             flow.depth -= 1
@@ -244,8 +265,8 @@ class Page:
         if tag in BLOCKS:
             flow.end_line(2 if tag in SPACED and not (self.lists and tag in ("ul", "ol", "menu")) else 1)
 
-    def text(self, text: str) -> None:
-        text = unescape(text) if "&" in text else text
+    def text(self, text: str, escaped: bool = True) -> None:
+        text = unescape(text) if escaped and "&" in text else text
         if text.strip(" \t\n\r\f"):
             self._end_head()
         if text and self.hidden_from is None:
@@ -280,14 +301,19 @@ def visible_text(html: str) -> str:
             if tag[1]:
                 page.end(name)
                 continue
+            raw = name in RAW and not page.foreign[-1]
             page.start(name, tag[3])
-            if name in RAW:
+            if raw:
                 close = re.compile(f"</{name}(?=[\\s/>])", re.I).search(html, at)
                 if name == "textarea":
                     page.text(html[at : close.start() if close else size])
                 at = close.start() if close else size
         elif re.match(r"/?[a-zA-Z]", follows):
             break
+        elif page.foreign[-1] and html.startswith("<![CDATA[", begin):
+            end = html.find("]]>", begin)
+            page.text(html[begin + 9 : end if end >= 0 else size], escaped=False)
+            at = end + 3 if end >= 0 else size
         else:
             end = html.find("-->", begin + 4) if html.startswith("<!--", begin) else html.find(">", begin)
             at = size if end < 0 else end + (3 if html.startswith("<!--", begin) else 1)

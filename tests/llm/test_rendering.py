@@ -27,6 +27,10 @@ CASES = {
     "<a title=Bob's>Hello</a> <i \">it's</i> <b a=5\"hidden\">me</b>": "Hello it's me",
     "<a title = 'x>y' alt=\"a>b\"c=>Hello<br/>you": "Hello\nyou",
     "a<a title='x>lost": "a",
+    "<p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math> then": "If x= 1 2 then",
+    "<svg><title>no</title><defs><text>no</text></defs><script href=a /><defs/><path d='M0'/><text>North</text><text>South &amp; <![CDATA[<East>]]></text></svg>end": "North South & <East> end",
+    "<svg><g display=none><text>no</text></g><foreignObject><div>in</div></foreignObject><defs><p>out": "in\n\nout",
+    "<desc>a</desc><svg/>b": "ab",
     "": "",
 }
 
