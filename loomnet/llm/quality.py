@@ -30,13 +30,13 @@ WINDOW_WORDS = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
 #: Measures with adaptive limits: one count over another, and the smallest spread each is given
-#: (below it, differences between documents say nothing about quality).
+#: (below it, differences between documents say nothing about quality).  Where most documents have no
+#: symbols or repeated lines, the smallest spread decides; repeated words have a base rule.
 MEASURES = {
-    "chars_per_word": ("word_chars", "n_words", 0.5),
+    "chars_per_word": ("word_chars", "n_words", 0.15),
     "symbols_per_word": ("n_symbols", "n_words", 0.02),
     "repeated_lines": ("n_dup_lines", "n_lines", 0.08),
-    "repeated_words": ("n_repeat_words", "n_words", 0.05),
-    "capitals": ("n_capitals", "word_chars", 0.04),
+    "capitals": ("n_capitals", "word_chars", 0.004),
 }
 
 
@@ -125,7 +125,7 @@ def base_failed(min_words: int = 20, max_repeated_percent: int = 30) -> Column:
 def learn_limits(counts: DataFrame, min_rows: int = 200, spreads: float = 6.0) -> DataFrame:
     """Upper limit of every measure for each language and source.
 
-    The limit lies ``spreads`` times the distance between the first quartile and the median above
+    The limit lies ``spreads`` times the distance between the 5% quantile and the median above
     the median, so it holds even where over a third of a source is junk.  Groups of fewer than
     ``min_rows`` documents take the limits of their language.
     """
@@ -135,7 +135,7 @@ def learn_limits(counts: DataFrame, min_rows: int = 200, spreads: float = 6.0) -
 
     def limit(name: str, least: float) -> Column:
         sketch = F.when(F.col("n") >= min_rows, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.05, 0.5))
         return (middle + spreads * F.greatest(middle - low, F.lit(least))).alias(f"max_{name}")
 
     joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("language")))
