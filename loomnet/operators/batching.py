@@ -1,48 +1,42 @@
 """Preparing examples for training: ranks, minibatches, shards, views, seeded shuffles.
 
-Ranking a table in a total order without a single-partition window: the order is coarsened
-into *buckets* (a prefix of the sort key), each bucket's size is counted with a partial
-aggregate, the running offset of each bucket is computed over the small bucket table, and
-rows are numbered inside their bucket.  A bucket is bounded (``BUCKET_SPAN`` line positions
-of one file, or a 16-bit hash prefix), so no task ever holds more than one bucket's rows,
-however large a single file is.  The result depends only on the data and the order key,
-never on how the input is partitioned.
+Ranking a table in a total order needs no window: the rows are range-partitioned and sorted by the
+order key and written once, which numbers them inside their partition.  The rows of the partitions
+before it, one number per partition, then shift each partition's own numbers.  Ranges are balanced by
+rows, so neither a large file nor a frequent key fills one task, and the result depends only on the data
+and the order key, never on how the input is partitioned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_SPAN = 65_536
+PARTITION_BITS = 33  # monotonically_increasing_id holds the row's place below this bit, the partition above
 
 
-def rank_in_order(df: DataFrame, bucket: Sequence[Column], order: Sequence[Column], out: str = "rank") -> DataFrame:
-    """Append a 0-based ``out`` rank of every row in ``order``.
+def rank_in_order(df: DataFrame, order: Sequence[Column], path: str, out: str = "rank") -> DataFrame:
+    """The rows of ``df``, written in ``order`` into ``path``, a new folder, with their 0-based rank ``out``.
 
-    ``bucket`` must be a coarsening of ``order``: rows of a smaller bucket come first.
-    Rows tied on the whole order key get distinct ranks in an unspecified order, so pass a
-    unique key.
+    Rows tied on the whole order key get distinct ranks in an unspecified order, so pass a unique key.
     """
-    names = [f"_b{i}" for i in range(len(bucket))]
-    staged = df.select("*", *[b.alias(n) for b, n in zip(bucket, names)])
-    sizes = staged.groupBy(*names).agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*names, F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
-    inner = F.row_number().over(Window.partitionBy(*names).orderBy(*order)) - 1
-    return (
-        staged.join(offsets, names)
-        .withColumn(out, (F.col("_offset") + inner).cast("long"))
-        .drop(*names, "_offset")
-    )
+    spark = df.sparkSession
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    part = F.shiftright("_place", PARTITION_BITS)
+    sizes = sorted(stored.groupBy(part.alias("part")).count().collect())
+    before = accumulate((n for _, n in sizes), initial=0)
+    shifts = spark.createDataFrame([(p, n - (p << PARTITION_BITS)) for (p, _), n in zip(sizes, before)], "_part long, _shift long")
+    return stored.join(F.broadcast(shifts), part == F.col("_part")).select(*df.columns, (F.col("_place") + F.col("_shift")).alias(out))
 
 
-def rank_in_file_order(df: DataFrame, out: str = "rank") -> DataFrame:
-    """Rank examples by ``file_name`` (binary order), then ``line_no``."""
-    bucket = [F.col("file_name"), F.floor(F.col("line_no") / BUCKET_SPAN)]
-    return rank_in_order(df, bucket, [F.col("file_name"), F.col("line_no")], out)
+def rank_in_file_order(df: DataFrame, path: str, out: str = "rank") -> DataFrame:
+    """Rank examples by ``file_name`` (binary order), then ``line_no``; ``path`` is a new folder."""
+    return rank_in_order(df, [F.col("file_name"), F.col("line_no")], path, out)
 
 
 def assign_batches(ranked: DataFrame, batch_size: int = 32, rank: str = "rank") -> DataFrame:
@@ -94,9 +88,7 @@ def shuffle_key(seed: int, id_col: Column) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), id_col.cast("string")))
 
 
-def shuffle(df: DataFrame, seed: int, id_col: str = "line_id", out: str = "position") -> DataFrame:
-    """Rank rows by their seeded hash key (ties by id); buckets are the first 4 hex digits."""
-    key = shuffle_key(seed, F.col(id_col))
-    staged = df.withColumn("_key", key)
-    ranked = rank_in_order(staged, [F.substring("_key", 1, 4)], [F.col("_key"), F.col(id_col)], out)
-    return ranked.drop("_key")
+def shuffle(df: DataFrame, seed: int, path: str, id_col: str = "line_id", out: str = "position") -> DataFrame:
+    """Rank rows by their seeded hash key (ties by id); ``path`` is a new folder."""
+    staged = df.withColumn("_key", shuffle_key(seed, F.col(id_col)))
+    return rank_in_order(staged, [F.col("_key"), F.col(id_col)], path, out).drop("_key")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loomnet.operators import batching as B
 from loomnet.plans.ingest import parse_examples_job, split_examples
+from loomnet.session import work_dir
 from loomnet.sources import records as R
 
 BATCH_SIZE = 32
@@ -25,7 +26,7 @@ def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_minibatches(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Digit training examples numbered in file order and grouped into minibatches."""
     ex = split_examples(spark, data_dir, R.DIGITS, "train").select("line_id", "file_name", "line_no")
-    ranked = B.rank_in_file_order(ex)
+    ranked = B.rank_in_file_order(ex, work_dir(spark, "minibatches"))
     return B.assign_batches(ranked, batch_size).select("line_id", "rank", "batch_id")
 
 
@@ -58,4 +59,4 @@ def first_batch_examples(spark: SparkSession, data_dir: str, n: int = FIRST_BATC
 def shuffle_examples(spark: SparkSession, data_dir: str, seed: int = SHUFFLE_SEED) -> DataFrame:
     """Measurement training examples in a seeded order independent of partitioning."""
     ex = split_examples(spark, data_dir, R.MEASURES, "train").select("line_id", "label")
-    return B.shuffle(ex, seed).select("line_id", "position", "label")
+    return B.shuffle(ex, seed, work_dir(spark, "shuffle")).select("line_id", "position", "label")

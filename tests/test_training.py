@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loomnet.functions import kernels as K
 from loomnet.functions import optim as O
-from loomnet.functions.spec import mlp
+from loomnet.functions.spec import lstm_classifier, mlp
 from loomnet.operators import averaging as A
 from loomnet.plans import training as T
 
@@ -33,9 +34,9 @@ def test_nesterov_and_adam_steps():
 
 def test_zero_gradient_layer_is_not_normalized():
     grads = {("a", "W"): np.zeros((2, 2)), ("b", "W"): np.array([3.0, 4.0])}
-    O.normalize_per_layer(grads)
+    O.normalize_per_layer(grads, 2)
     assert not grads[("a", "W")].any()
-    np.testing.assert_allclose(grads[("b", "W")], [0.6, 0.8])
+    np.testing.assert_allclose(grads[("b", "W")], [0.3, 0.4])
 
 
 def _dense_grads(p, x, y):
@@ -102,8 +103,6 @@ def test_training_learns_separable_blobs(spark, tmp_path):
     spec = dataclasses.replace(mlp(), updater={"type": "adam", "rate": 0.05})
     cfg = A.TrainConfig(run_id="blobs", epochs=8, batch_size=16, num_workers=2, averaging_frequency=4)
     state = A.train(spark, examples, A.TrainState.fresh(spec), cfg, str(tmp_path / "blobs"))
-    from loomnet.functions import kernels as K
-
     x = np.array([r[2] for r in rows])
     y = np.array([r[3] for r in rows])
     acc = (K.forward(spec, state.params, x)[0].argmax(axis=1) == y).mean()
@@ -157,3 +156,16 @@ def test_resuming_needs_the_whole_optimizer_state():
     del model.tensors[("fc1", "W", "m")]
     with pytest.raises(ValueError, match="lacks m of"):
         A.TrainState.from_model(model)
+
+
+def test_one_step_lstm_learns(spark, tmp_path):
+    # Made-up series for the test: noise around one of three levels.
+    rng = np.random.default_rng(5)
+    rows = [(f"s/train/{i % 2}.csv", i, (rng.normal(0, 0.3, 12) + i % 3).tolist(), i % 3) for i in range(192)]
+    examples = spark.createDataFrame(rows, "file_name string, line_no long, features array<double>, label int")
+    spec = lstm_classifier(steps=1, width=12, hidden=16, num_classes=3)
+    cfg = A.TrainConfig.from_spec(spec, "levels", epochs=12, num_workers=2)
+    assert cfg.normalize and cfg.l2 == 0.01
+    state = A.train(spark, examples, A.TrainState.fresh(spec), cfg, str(tmp_path / "run"))
+    logits = K.forward(spec, state.params, np.array([r[2] for r in rows]))[0]
+    assert (logits.argmax(axis=1) == np.array([r[3] for r in rows])).mean() > 0.9
