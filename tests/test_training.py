@@ -164,7 +164,7 @@ def test_one_step_lstm_learns(spark, tmp_path):
     rows = [(f"s/train/{i % 2}.csv", i, (rng.normal(0, 0.3, 12) + i % 3).tolist(), i % 3) for i in range(192)]
     examples = spark.createDataFrame(rows, "file_name string, line_no long, features array<double>, label int")
     spec = lstm_classifier(steps=1, width=12, hidden=16, num_classes=3)
-    cfg = A.TrainConfig.from_spec(spec, "levels", epochs=12, num_workers=2)
+    cfg = A.TrainConfig.from_spec(spec, "levels", epochs=10, batch_size=8, averaging_frequency=12, num_workers=2)
     assert cfg.normalize and cfg.l2 == 0.01
     state = A.train(spark, examples, A.TrainState.fresh(spec), cfg, str(tmp_path / "run"))
     logits = K.forward(spec, state.params, np.array([r[2] for r in rows]))[0]
