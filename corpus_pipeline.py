@@ -29,8 +29,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once."""
-    return trimmed_documents(docs)
+    """Cut passages of 250 bytes or more, about fifty words, that occur more than once."""
+    return trimmed_documents(docs, length=250)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
