@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -31,7 +32,7 @@ from loomnet.llm.text import map_texts, text_blocks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CUT = regex.compile(r"(?<=\S) (?=\S)")
 SLICE = 1 << 20  # characters split at once
-MOST_KEPT = 1_000_000  # pieces remembered by a task; beyond that the collection starts anew
+MOST_KEPT = 1_000_000  # pieces remembered by a process; beyond that the collection starts anew
 
 
 def slices(text: str, size: int = SLICE) -> Iterator[str]:
@@ -60,26 +61,33 @@ class BytePairs:
             for i in range(1, len(token))
             if token[:i] in self.ranks and token[i:] in self.ranks
         }
-        self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)])
+        # By byte, where 256 is a gap: its own token, and the token that it makes with the next one (or -1).
+        self.bytes = np.array([*(self.ranks[bytes([b])] for b in range(256)), self.gap])
+        self.first = np.full((257, 257), -1)
+        for token, made in self.ranks.items():
+            if len(token) == 2:
+                self.first[tuple(token)] = made
         self.known: dict[str, bytes] = {}
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of every piece, as little-endian unsigned 32-bit integers."""
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        ends = np.cumsum(sizes + 1)  # a gap follows each piece
-        start = np.insert(self.bytes[np.frombuffer(b"\0".join([*pieces, b""]), np.uint8)], 0, self.gap)
-        start[ends] = self.gap
-        ids, made, width, gap = start.tolist(), self.made.get, self.width, self.gap
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1)  # a gap follows each piece
+        codes = np.frombuffer(b"\0".join([b"", *pieces, b""]), np.uint8).astype(np.int64)
+        codes[0] = codes[ends] = 256
+        first = self.first[codes[:-1], codes[1:]]
+        at = np.flatnonzero(first >= 0)
+        at = at[np.argsort(first[at], kind="stable")]
+        waiting, begins = np.unique(first[at], return_index=True)
+        waiting = waiting.tolist()
+        places = dict(zip(waiting, (part.tolist() for part in np.split(at, begins[1:]))))
+        ids, made, width, gap = self.bytes[codes].tolist(), self.made.get, self.width, self.gap
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
-        places: dict[int, list[int]] = {}
-        for at, pair in enumerate((start[:-1] << width | start[1:]).tolist()):
-            if (token := made(pair)) is not None:
-                places.setdefault(token, []).append(at)
-        waiting = sorted(places)
         while waiting:
             token = heappop(waiting)
-            found = sorted(places.pop(token))
-            for done, left in enumerate(found, 1):
+            found = places.pop(token)
+            found.sort()
+            rest = iter(found)
+            for left in rest:
                 right = after[left]
                 if ids[left] == gap or made(ids[left] << width | ids[right]) != token:
                     continue  # a neighbour was merged before
@@ -87,23 +95,22 @@ class BytePairs:
                 following = after[left] = after[right]
                 before[following] = left
                 lowest = token
-                for at, pair in ((before[left], ids[before[left]] << width | token), (left, token << width | ids[following])):
-                    new = made(pair)
+                previous = before[left]
+                for place, new in ((previous, made(ids[previous] << width | token)), (left, made(token << width | ids[following]))):
                     if new is not None:
-                        if new not in places:
-                            places[new] = []
+                        if new in places:
+                            places[new].append(place)
+                        else:
+                            places[new] = [place]
                             heappush(waiting, new)
-                        places[new].append(at)
-                        lowest = min(lowest, new)
-                if lowest < token or token in places:  # the new pair comes before the places left
-                    if token not in places:
-                        places[token] = []
-                        heappush(waiting, token)
-                    places[token] += found[done:]
-                    break
-        left = np.array(ids)
-        real = left != gap
-        flat, bounds = left[real].astype("<u4").tobytes(), (4 * np.cumsum(real)[ends]).tolist()
+                        if new < lowest:
+                            lowest = new
+                if lowest < token:  # the new pair comes before the places left
+                    places[token] = list(rest)
+                    heappush(waiting, token)
+        left_ids = np.array(ids)
+        real = left_ids != gap
+        flat, bounds = left_ids[real].astype("<u4").tobytes(), (4 * np.cumsum(real)[ends]).tolist()
         return [flat[a:b] for a, b in zip([0, *bounds], bounds)]
 
     def learn(self, pieces: Iterable[str]) -> None:
@@ -142,13 +149,19 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@cache
+def byte_pairs(path: str, pattern: str = SPLIT_PATTERN) -> BytePairs:
+    """The encoder of this process, which keeps the pieces it knows from one task to the next."""
+    return BytePairs(path, pattern)
+
+
 def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, column: str = "text", out: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``column`` in place of it: binary, four little-endian bytes for each id."""
     rest = [c for c in docs.columns if c not in (column, out)]
     rows = docs.select(*(F.col(f"`{c}`") for c in rest), F.col(f"`{column}`").alias(out))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(ranks_file, pattern)
+        pairs = byte_pairs(ranks_file, pattern)
         for batch in batches:
             for part, texts in text_blocks(batch, out):
                 ids = pa.array(pairs.encode(texts.to_pylist()), pa.binary())
@@ -162,7 +175,7 @@ def decode_ids(rows: DataFrame, ranks_file: str, column: str = "ids", out: str =
     rest = rows.drop(out)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(ranks_file)
+        pairs = byte_pairs(ranks_file)
         for batch in batches:
             decoded = [pairs.decode(ids or b"") for ids in batch.column(column).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, out])

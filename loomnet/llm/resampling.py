@@ -10,8 +10,7 @@ words.  A search of the words' places in the documents' offsets then masks runs
 before the buckets are counted.  The texts are read twice, once for the counts and once for the
 weights; between the passes lies one number for each bucket.
 
-Null and empty texts have no runs and weight zero.  Texts of any length are read a fixed number of words
-at a time.  Repeated rows count as often as they occur; rows with the same id get the same noise, and
+Null and empty texts have no runs and weight zero.  Texts of any length are read ``BYTES_AT_ONCE`` at a time.  Repeated rows count as often as they occur; rows with the same id get the same noise, and
 rows without an id the noise of an empty one.
 """
 
@@ -19,7 +18,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import batched
 from zlib import crc32
 
 import numpy as np
@@ -34,9 +32,10 @@ from loomnet.session import work_dir
 BUCKETS = 10_000
 LONGEST_RUN = 2
 SCALE = 1000  # gains, weights and noise are whole thousandths
-WORD = re.compile(rb"[0-9a-z\x80-\xf7]+")
 SENTINEL = b"\xff"  # never occurs in UTF-8
-WORDS_AT_ONCE = 1 << 18
+WORD = re.compile(rb"[0-9a-z\x80-\xf7]+|\xff")
+BETWEEN = re.compile(rb"[^0-9a-z\x80-\xf7]")
+BYTES_AT_ONCE = 1 << 22
 
 
 def hashed_runs(texts: pa.Array, buckets: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -47,21 +46,25 @@ def hashed_runs(texts: pa.Array, buckets: int, longest: int) -> Iterator[tuple[n
     data, offsets = text_bytes(texts)
     raw = data.tobytes().lower()
     joined = SENTINEL.join([raw[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
-    begins = offsets[:-1] + np.arange(len(texts))
-    tail: list[tuple[bytes, int]] = []
-    for found in batched(WORD.finditer(joined), WORDS_AT_ONCE):
-        known = len(tail)
-        tail += [(word[0], word.start()) for word in found]
-        words, places = zip(*tail)
-        owner = np.searchsorted(begins, places, side="right") - 1
+    start, text, tail = 0, 0, []
+    while start < len(joined):
+        cut = BETWEEN.search(joined, start + BYTES_AT_ONCE)
+        stop = cut.start() if cut else len(joined)
+        words = tail + WORD.findall(joined, start, stop)
+        ends = np.array([i for i, word in enumerate(words) if word == SENTINEL], np.int64)
+        owner = np.searchsorted(ends, np.arange(len(words)), side="right")
+        owner[ends] = -1  # sentinels belong to no text
         sums = list(map(crc32, words))
         for length in range(1, longest + 1):
             if length > 1:
-                sums = list(map(crc32, [b" " + word for word in words[length - 1 :]], sums))
-            first = max(0, known - length + 1)
-            within = owner[first : len(sums)] == owner[first + length - 1 :]
-            yield owner[first : len(sums)][within], np.array(sums[first:], np.int64)[within] % buckets, length
-        tail = tail[len(tail) - longest + 1 :] if longest > 1 else []
+                sums = list(map(crc32, map(b" ".__add__, words[length - 1 :]), sums))
+            first = max(0, len(tail) - length + 1)
+            of = owner[first : len(sums)]
+            within = (of == owner[first + length - 1 :]) & (of >= 0)
+            yield text + of[within], np.array(sums[first:], np.int64)[within] % buckets, length
+        tail = words[max(0, len(words) - longest + 1) :] if longest > 1 else []
+        text += len(ends) - tail.count(SENTINEL)
+        start = stop
 
 
 def bucket_counts(docs: DataFrame, buckets: int = BUCKETS, longest: int = LONGEST_RUN) -> np.ndarray:
@@ -100,7 +103,7 @@ def weighted(docs: DataFrame, gain: np.ndarray, longest: int = LONGEST_RUN) -> D
                     counts = np.bincount(owner, minlength=len(texts))
                     runs += counts
                     words += counts if length == 1 else 0
-                    np.add.at(total, owner, gain[found])
+                    total += np.bincount(owner, gain[found], len(texts)).astype(np.int64)
                 columns = [pa.array(c) for c in (words, runs, total // np.maximum(1, runs))]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], names=["doc_id", "n_words", "n_features", "weight"])
 

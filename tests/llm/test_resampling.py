@@ -36,7 +36,7 @@ def plain(docs, target, percent, least_words=20):
 
 
 def test_against_plain_computation(spark, monkeypatch):
-    monkeypatch.setattr(resampling, "WORDS_AT_ONCE", 7)
+    monkeypatch.setattr(resampling, "BYTES_AT_ONCE", 40)
     # Made-up texts for the test.
     vocabulary = ["The", "capital", "größe", "x1", "of", "île", "A-b", "don't", "日本", "\t", "12.5", "Zoo"]
     docs = [(i, " ".join(vocabulary[(i * j + j // 3) % (3 + i % 10)] for j in range(i % 45))) for i in range(150)]
