@@ -140,16 +140,19 @@ def maxpool_backward(dout, idx, x_shape, kernel, stride):
 
 def lstm_forward(x_seq: np.ndarray, W, RW, b, P, activation: str, keep: bool = False):
     """Run a peephole LSTM over ``(N, T, D)``; returns ``(h_seq, c_last, cache)``."""
-    n, t_steps, _ = x_seq.shape
-    u = RW.shape[0]
+    return lstm_steps([x_seq[:, t, :] for t in range(x_seq.shape[1])], lambda x: x @ W, len(x_seq), RW, b, P, activation, keep)
+
+
+def lstm_steps(inputs, project, n: int, RW, b, P, activation: str, keep: bool = False):
+    """:func:`lstm_forward` over a list of inputs for ``n`` rows; ``project`` is their product with the input weights."""
+    t_steps, u = len(inputs), RW.shape[0]
     h = np.zeros((n, u))
     c = np.zeros((n, u))
     h_seq = np.empty((n, t_steps, u))
     cache = []
     p_i, p_f, p_o = (P[0], P[1], P[2]) if P is not None else (0.0, 0.0, 0.0)
-    for t in range(t_steps):
-        x = x_seq[:, t, :]
-        z = x @ W + h @ RW + b
+    for t, x in enumerate(inputs):
+        z = project(x) + h @ RW + b
         zi, zf, zo, zg = z[:, :u], z[:, u : 2 * u], z[:, 2 * u : 3 * u], z[:, 3 * u :]
         i = sigmoid(zi + p_i * c)
         f = sigmoid(zf + p_f * c)
@@ -316,6 +319,19 @@ def nll_and_grad(logits: np.ndarray, labels: np.ndarray):
     return loss, d / n
 
 
+def unrolled_probabilities(spec: NetSpec, params: Params, x: np.ndarray) -> np.ndarray:
+    """``(N, D, classes)`` probabilities of a one-step network that sees the ``D`` values one at a time.
+
+    The input of step ``t`` is zero but for value ``t`` in its own place, so the product with the input
+    weights is that value times one row of them.
+    """
+    lstm, output = spec.layers
+    W, RW, b, P = (params.get((lstm.name, name)) for name in ("W", "RW", "b", "P"))
+    steps = range(x.shape[1])
+    hidden = lstm_steps(steps, lambda t: x[:, t, None] * W[t], len(x), RW, b, P if lstm.peephole else None, lstm.activation)[0]
+    return softmax(hidden @ params[(output.name, "W")] + params[(output.name, "b")])
+
+
 def step_probabilities(spec: NetSpec, params: Params, x: np.ndarray) -> np.ndarray:
     """``(N, steps, classes)`` probabilities of a network of one LSTM and a sequence output."""
     lstm, output = spec.layers

@@ -11,7 +11,8 @@ Two spec formats are read:
 Both normalise to :class:`Layer` records.  Shapes of parameter tensors follow from the input
 shape: ``conv2d`` ``W [filters, in, kh, kw]``, ``b [filters]``; ``dense``/``output``
 ``W [in, units]``, ``b [units]``; ``lstm`` ``W [in, 4U]``, ``RW [U, 4U]``, ``P [3, U]``,
-``b [4U]`` (gate blocks i, f, o, g); ``sequence_output`` ``W [U, K]``, ``b [K]``.
+``b [4U]`` (gate blocks i, f, o, g); ``sequence_output`` ``W [U, K]``, ``b [K]``.  A native spec can
+give a layer's ``tensors`` other names, which keeps those of an imported network.
 """
 
 from __future__ import annotations
@@ -64,11 +65,12 @@ class NetSpec:
             elif layer.kind == "lstm":
                 d.update(units=layer.units, activation=layer.activation, peephole=layer.peephole)
             else:
-                d.update(units=layer.units, activation=layer.activation)
+                d.update(units=layer.units, activation=layer.activation, tensors=[layer.weight_name, layer.bias_name], use_bias=layer.use_bias)
             layers.append(d)
         return json.dumps(
             {
                 "format": "layers/1",
+                "source": self.source,
                 "input": {"shape": list(self.input_shape)},
                 "layers": layers,
                 "defaults": self.defaults,
@@ -104,12 +106,15 @@ def parse_spec(spec_json: str, input_shape: list[int] | tuple[int, ...] | None =
                 stride=tuple(d.get("stride", d.get("kernel", (1, 1)) if kind == "maxpool2d" else (1, 1))),
                 activation=act,
                 peephole=bool(d.get("peephole", True)),
+                weight_name=d.get("tensors", ("W", "b"))[0],
+                bias_name=d.get("tensors", ("W", "b"))[1],
+                use_bias=bool(d.get("use_bias", True)),
             )
         )
     return NetSpec(
         input_shape=shape,
         layers=tuple(layers),
-        source="native",
+        source=spec.get("source", "native"),
         updater=spec.get("updater", {}) or {},
         defaults=defaults,
         seed=int(spec.get("seed", 123)),

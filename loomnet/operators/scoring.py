@@ -184,9 +184,16 @@ def lstm_states(df: DataFrame, model: Model, layer: str, features: str = "featur
     )
 
 
-def step_probabilities(df: DataFrame, model: Model, features: str = "features", out: str = "step_probs") -> DataFrame:
-    """Append ``out``: the class probabilities of a sequence network after each time step."""
+def step_probabilities(df: DataFrame, model: Model, features: str = "features", out: str = "step_probs", unroll: bool = False) -> DataFrame:
+    """Append ``out``: the class probabilities of a sequence network after each time step.
+
+    With ``unroll`` a network that takes a series in one step sees its values one at a time instead, each in
+    its own place among zeros.
+    """
     bc, width = broadcast_model(df.sparkSession, model), _width(model)
+    if unroll and model.spec.input_shape[0] != 1:
+        raise ValueError("only a network of one step can be unrolled")
+    probabilities = K.unrolled_probabilities if unroll else K.step_probabilities
 
     @arrow_udf("array<array<double>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -194,7 +201,7 @@ def step_probabilities(df: DataFrame, model: Model, features: str = "features",
         for arr in batches:
             x = to_matrix(arr, width)
             for start in range(0, max(1, x.shape[0]), ROWS_PER_SLICE):
-                probs = K.step_probabilities(spec, params, x[start : start + ROWS_PER_SLICE])
+                probs = probabilities(spec, params, x[start : start + ROWS_PER_SLICE])
                 rows, steps, classes = probs.shape
                 offsets = pa.array(np.arange(rows + 1, dtype=np.int32) * steps)
                 yield pa.ListArray.from_arrays(offsets, from_matrix(probs.reshape(rows * steps, classes)))

@@ -20,6 +20,7 @@ from loomnet.operators import metrics as M
 from loomnet.operators import scoring as S
 from loomnet.plans.ingest import parse_examples_job, split_examples
 from loomnet.plans.prepare import first_batch_examples
+from loomnet.plans.training import valid_examples
 from loomnet.session import work_dir
 from loomnet.sources import records as R
 from loomnet.sources import reports
@@ -346,3 +347,15 @@ def lstm_hidden_states(spark: SparkSession, data_dir: str) -> DataFrame:
     model = checked_model(spark, data_dir, SIGNAL_MODEL, R.SIGNALS)
     ex = split_examples(spark, data_dir, R.SIGNALS, "test").select("line_id", "features")
     return S.lstm_states(ex, model, "RNN1_LSTM").select("line_id", "hidden", "cell")
+
+
+def signal_step_probabilities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Class probabilities of the saved LSTM after each value of every series test example.
+
+    The network was saved to take a series in one step; here it sees the values one at a time.  An
+    incomplete model fails before any row is scored; rejected lines are written below ``out_dir``.
+    """
+    model = checked_model(spark, data_dir, SIGNAL_MODEL, R.SIGNALS)
+    tested = valid_examples(spark, data_dir, R.SIGNALS, "test", out_dir or work_dir(spark, "signal-steps"))
+    scored_steps = S.step_probabilities(tested.select("line_id", "features"), model, unroll=True)
+    return scored_steps.select("line_id", F.posexplode("step_probs").alias("step", "probs")).withColumn("step", F.col("step") + 1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loomnet.session import work_dir
 from loomnet.sources import records as R
+from loomnet.sources.csv_files import read_csv_lines
 
 DAY_MICROS = 86_400 * 1_000_000
 
@@ -71,6 +72,23 @@ def quarantine_measure_lines(spark: SparkSession, data_dir: str, out_dir: str |
     return write_quarantine_table(spark, data_dir, R.MEASURES, out_dir)
 
 
+def examples_of_folder(
+    spark: SparkSession, folder: str, fmt: R.RecordFormat, skip_lines: int = 0, delimiter: str = ",", out_dir: str | None = None
+) -> DataFrame:
+    """Valid examples of a folder of headerless CSV files; valid and rejected lines are written below ``out_dir``.
+
+    A file can't land twice in a folder, so every line is kept and only validated.
+    """
+    out = out_dir or work_dir(spark, f"{fmt.dataset}-folder")
+    checked = R.validate_lines(read_csv_lines(spark, folder, skip_lines, delimiter), fmt).persist()
+    try:
+        R.write_quarantine(R.quarantine_from(checked), f"{out}/quarantine")
+        R.write_examples(R.examples_from(checked), f"{out}/examples")
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(f"{out}/examples")
+
+
 def split_examples(spark: SparkSession, data_dir: str, fmt: R.RecordFormat, split: str) -> DataFrame:
     """Valid examples of one split (``train`` or ``test``) of a dataset."""
     return R.under(parse_examples_job(spark, data_dir, fmt), f"{fmt.dataset}/{split}/")

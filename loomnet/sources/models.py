@@ -110,52 +110,3 @@ def load_model(
                 raise IncompleteModel(f"model {model_id}: {layer}.{name} ({slot}) has {flat.size} values, expected {math.prod(shape)}")
             model.tensors[key] = flat.reshape(shape)
     return model
-
-
-def tensor_rows(model: Model, slots: tuple[str, ...] | None = None) -> list[tuple]:
-    """``(layer, name, slot, shape, chunk, values)`` rows of a model, in the stored layout."""
-    out = []
-    for (layer, name, slot), arr in model.tensors.items():
-        if slots is not None and slot not in slots:
-            continue
-        flat = np.asarray(arr, dtype=np.float64).ravel()
-        shape = [int(s) for s in arr.shape]
-        for c, start in enumerate(range(0, max(flat.size, 1), CHUNK)):
-            out.append((layer, name, slot, shape, c, flat[start : start + CHUNK].tolist()))
-    return out
-
-
-TENSOR_SCHEMA = "layer string, name string, slot string, shape array<int>, chunk int, values array<double>"
-
-
-def model_frame(spark: SparkSession, model: Model, slots: tuple[str, ...] | None = None) -> DataFrame:
-    """A model's tensors as a DataFrame in the stored layout (one row per chunk)."""
-    return spark.createDataFrame(tensor_rows(model, slots), TENSOR_SCHEMA)
-
-
-def save_model(spark: SparkSession, model: Model, path: str, slots: tuple[str, ...] | None = None) -> DataFrame:
-    """Write the model's tensors (with its spec alongside) and return the written table."""
-    frame = model_frame(spark, model, slots)
-    frame.write.mode("overwrite").parquet(f"{path}/params")
-    spark.createDataFrame(
-        [(model.name, model.spec.to_json(), model.num_classes, int(model.step))],
-        "name string, spec string, num_classes int, step long",
-    ).write.mode("overwrite").parquet(f"{path}/spec")
-    return spark.read.parquet(f"{path}/params")
-
-
-def read_saved_model(spark: SparkSession, path: str) -> Model:
-    """Read a model written by :func:`save_model`."""
-    meta = spark.read.parquet(f"{path}/spec").collect()[0]
-    spec = parse_spec(meta["spec"])
-    model = Model(spec=spec, name=meta["name"], num_classes=int(meta["num_classes"]), step=int(meta["step"]))
-    parts: dict[tuple[str, str, str], dict[int, list]] = {}
-    shapes = {}
-    for r in spark.read.parquet(f"{path}/params").collect():
-        key = (r["layer"], r["name"], r["slot"])
-        parts.setdefault(key, {})[int(r["chunk"])] = r["values"]
-        shapes[key] = tuple(r["shape"])
-    for key, p in parts.items():
-        flat = np.concatenate([np.asarray(p[i], dtype=np.float64) for i in sorted(p)])
-        model.tensors[key] = flat.reshape(shapes[key])
-    return model

@@ -135,14 +135,20 @@ EXAMPLE_COLUMNS = ("line_id", "file_name", "line_no", "features", "label")
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "line", "reason")
 
 
-def checked_lines(lines: DataFrame, fmt: RecordFormat) -> DataFrame:
-    """Kept (first-landed) lines with their validation outcome."""
-    kept = collapse_relandings(lines.select("line_id", "file_name", "line_no", "line", "landed_at"))
+def checked_lines(lines: DataFrame, fmt: RecordFormat, *extra: str) -> DataFrame:
+    """Kept (first-landed) lines with their validation outcome and the columns ``extra`` of the lines."""
+    kept = collapse_relandings(lines.select("line_id", "file_name", "line_no", "line", "landed_at", *extra))
     return validate_lines(kept, fmt)
 
 
-def examples_from(checked: DataFrame) -> DataFrame:
-    return checked.filter(F.col("reason").isNull()).select(*EXAMPLE_COLUMNS)
+def examples_from(checked: DataFrame, *extra: str) -> DataFrame:
+    return checked.filter(F.col("reason").isNull()).select(*EXAMPLE_COLUMNS, *extra)
+
+
+def week_of(time: Column) -> Column:
+    """The Monday of the week in which a time lies, in UTC whatever the session's time zone."""
+    day = F.floor(F.unix_micros(time) / (86_400 * 1_000_000))
+    return F.date_from_unix_date((F.floor((day + 3) / 7) * 7 - 3).cast("int"))
 
 
 def quarantine_from(checked: DataFrame) -> DataFrame:

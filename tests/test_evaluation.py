@@ -195,3 +195,24 @@ def test_report_is_written(spark, small_dir, tmp_path):
     lines = [r["line"] for r in E.evaluation_report_text(spark, small_dir, out).collect()]
     assert any(line.startswith("Accuracy:") for line in lines)
     assert os.path.isdir(os.path.join(out, "report"))
+
+
+def test_step_probabilities_of_a_series(spark, small_dir):
+    p = brute_params(small_dir, E.SIGNAL_MODEL)
+    W, RW, b, P = (p[("RNN1_LSTM", name)] for name in ("W", "RW", "b", "P"))
+    u = RW.shape[0]
+    series = brute_examples(small_dir, "signal_lines", 60, 6, "signals/test/")
+    got = {(r.line_id, r.step): r.probs for r in E.signal_step_probabilities(spark, small_dir).collect()}
+    assert len(got) == 60 * len(series)
+    for line_id in sorted(series)[:2]:
+        h, c = np.zeros(u), np.zeros(u)
+        for t, value in enumerate(series[line_id][2]):
+            x = np.zeros(60)
+            x[t] = value
+            z = x @ W + h @ RW + b
+            i, f = sig(z[:u] + P[0] * c), sig(z[u : 2 * u] + P[1] * c)
+            c = f * c + i * np.maximum(z[3 * u :], 0)
+            h = sig(z[2 * u : 3 * u] + P[2] * c) * np.maximum(c, 0)
+            logits = h @ p[("output", "W")] + p[("output", "b")]
+            e = np.exp(logits - logits.max())
+            np.testing.assert_allclose(got[line_id, t + 1], e / e.sum(), rtol=1e-6, atol=1e-9)

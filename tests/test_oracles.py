@@ -39,3 +39,11 @@ def test_parse_measure_examples_matches_sql(spark, data_root):
         got = sorted(_norm(tuple(r)) for r in ingest.parse_measure_examples(spark, d).collect())
         want = sorted(_norm(r) for r in _duck(d, ingest.PARSE_MEASURE_EXAMPLES_SQL, ["measure_lines"]))
         assert got == want
+
+
+def test_score_log_drift_matches_sql(spark, data_root):
+    for sf in ("sf0.001", "sf0.01"):
+        d = os.path.join(data_root, sf)
+        got = sorted(_norm(tuple(r)) for r in served_scores.score_log_drift_by_class(spark, d).collect())
+        want = sorted(_norm(r) for r in _duck(d, served_scores.SCORE_LOG_DRIFT_SQL, ["score_log"]))
+        assert got == want and got

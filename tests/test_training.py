@@ -125,7 +125,8 @@ def test_two_levels_average_like_one_and_every_worker_has_a_task(spark, tmp_path
     for key, value in wide.params.items():
         np.testing.assert_allclose(narrow.params[key], value, rtol=1e-12, atol=1e-15)
     assert A.read_history(spark, str(tmp_path / "narrow")).count() == 96 // 8 * 3
-    dealt = spark.read.parquet(str(tmp_path / "wide/shards")).repartitionById(3, F.col("worker").cast("int"))
+    training = A.Training.on(spark.read.parquet(str(tmp_path / "wide/batches")), cfg, wide)
+    dealt = training.of_round(0, 0, 0).repartitionById(3, F.col("task"))
     assert dealt.select("worker", F.spark_partition_id().alias("task")).distinct().count() == 3
     assert dealt.where(F.spark_partition_id() != F.col("worker")).count() == 0
 
@@ -140,7 +141,7 @@ def test_a_run_resumes_but_other_data_start_anew(spark, tmp_path, monkeypatch):
 
     epochs = []
     step = A.run_round
-    monkeypatch.setattr(A, "run_round", lambda spark, shards, r, state, *rest: epochs.append(state.epoch) or step(spark, shards, r, state, *rest))
+    monkeypatch.setattr(A, "run_round", lambda spark, trainings, *rest: epochs.append(trainings[0].state.epoch) or step(spark, trainings, *rest))
     first, out = lines(0), str(tmp_path / "runs")
     T.train_measure_mlp(spark, first, out, epochs=2)
     T.train_measure_mlp(spark, first, out, epochs=3)
