@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomnet.operators import scoring as S
@@ -27,6 +27,16 @@ from loomnet.sources.models import Model
 from loomnet.sources.tables import read_table
 
 LINE_KEY = ("file_name", "line_no")
+
+
+def delivery_day(file_name: Column) -> Column:
+    """The third segment of a file's name, its date (or ``bulk``): the partition that holds its lines.
+
+    So a delivery of one day's files rewrites that day only.
+    """
+    return F.coalesce(F.try_element_at(F.split(file_name, "/"), F.lit(3)), F.lit("other"))
+
+
 def latest_first() -> tuple:
     return (F.col("landed_at").desc(), F.col("line_id").desc())
 
@@ -48,33 +58,25 @@ def merge_examples(spark: SparkSession, path: str, lines: DataFrame, fmt: R.Reco
         "features",
         "label",
         F.col("reason").isNull().alias("valid"),
-        keyed.key_bucket(LINE_KEY).alias("bucket"),
+        delivery_day(F.col("file_name")).alias("day"),
     )
-    table = keyed.merge_winners(spark, path, updates, LINE_KEY, latest_first(), "bucket")
+    table = keyed.merge_winners(spark, path, updates, LINE_KEY, latest_first(), "day")
     return table.filter("valid").select("file_name", "line_no", "line_id", "landed_at", "features", "label")
 
 
 def merge_predictions(spark: SparkSession, path: str, lines: DataFrame, model: Model, fmt: R.RecordFormat = R.DIGITS) -> DataFrame:
     """Merge a delivery of lines into the predictions table at ``path``; return the live rows.
 
-    Only the latest landing of each line in the delivery is validated and scored.
+    Only the latest landing of each line in the delivery is validated and scored.  A rejected line takes the
+    place of its earlier prediction, so it passes the model too, as zeros, and has no prediction.
     """
     checked = R.validate_lines(latest_landings(lines.select("line_id", "file_name", "line_no", "line", "landed_at")), fmt)
-    valid = checked.filter(F.col("reason").isNull())
-    scored = S.predict(valid, model).select("line_id", "predicted")
-    updates = (
-        checked.join(scored, "line_id", "left")
-        .select(
-            "file_name",
-            "line_no",
-            "line_id",
-            "landed_at",
-            "predicted",
-            F.col("reason").isNull().alias("valid"),
-            keyed.key_bucket(LINE_KEY).alias("bucket"),
-        )
-    )
-    table = keyed.merge_winners(spark, path, updates, LINE_KEY, latest_first(), "bucket")
+    valid = F.col("reason").isNull().alias("valid")
+    features = F.coalesce("features", F.array_repeat(F.lit(0.0), fmt.num_features)).alias("features")
+    scored = S.predict(checked.select("file_name", "line_no", "line_id", "landed_at", valid, features), model)
+    predicted = F.when(F.col("valid"), F.col("predicted")).alias("predicted")
+    updates = scored.select("file_name", "line_no", "line_id", "landed_at", predicted, "valid", delivery_day(F.col("file_name")).alias("day"))
+    table = keyed.merge_winners(spark, path, updates, LINE_KEY, latest_first(), "day")
     return table.filter("valid").select("file_name", "line_no", "line_id", "landed_at", "predicted")
 
 

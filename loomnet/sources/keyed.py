@@ -1,7 +1,7 @@
 """Keyed tables on a shared file system: merges that keep one row per key, idempotently.
 
-A keyed table is a Parquet folder partitioned by a partition column (a run id, or a hash
-bucket of the key).  A merge reads only the partitions the new rows touch, keeps the
+A keyed table is a Parquet folder partitioned by a partition column (a run id, or the date in
+a file's name).  A merge reads only the partitions the new rows touch, keeps the
 winning row per key among the stored and the new rows, writes the result to a staging folder
 it creates, and then replaces exactly those partitions (dynamic partition overwrite).  The
 winner is chosen by a total order, so merging the same rows again, or merging deliveries in
@@ -17,9 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 64
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -37,10 +34,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def key_bucket(key: Sequence[str], buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-
-
 def merge_winners(
     spark: SparkSession,
     path: str,
@@ -57,7 +50,7 @@ def merge_winners(
     columns = updates.columns
     if exists(spark, path):
         touched = updates.select(partition_col).distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi").select(*columns)
+        stored = spark.read.schema(updates.schema).parquet(path).join(touched, partition_col, "left_semi").select(*columns)
         candidates = stored.unionByName(updates)
     else:
         candidates = updates
@@ -67,7 +60,7 @@ def merge_winners(
     winners.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     try:
         (
-            spark.read.parquet(staging)
+            spark.read.schema(updates.schema).parquet(staging)
             .select(*columns)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -76,4 +69,4 @@ def merge_winners(
         )
     finally:
         remove_own_folder(spark, staging)
-    return spark.read.parquet(path)
+    return spark.read.schema(updates.schema).parquet(path)
