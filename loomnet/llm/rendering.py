@@ -3,7 +3,12 @@
 A scanner finds tags and text; a stack of open elements supplies the end tags that authors leave out
 and knows what is hidden; a renderer turns the elements into lines.  Paragraphs, headings, lists and
 tables stand apart by a blank line, other blocks begin a line, list items get a bullet or number and
-their depth, and the cells of a table are aligned in columns.  Every visible word is kept.
+their depth, and the cells of a table are aligned in columns, below cells that span rows too.  Every
+visible word is kept.
+
+Elements are hidden by their kind, by attributes, and by rules of the page's own style sheets with simple
+selectors: an element's name, a class, an id, or a name with one of these.  What is not displayed goes with
+all its parts, while parts of an invisible element can be visible again.
 
 A null or empty page gives an empty text.  Broken mark-up never fails; an unclosed tag, comment or
 script reaches to the end of the page.  Work and memory grow in proportion to a page's length.
@@ -26,7 +31,13 @@ _ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"
 ATTRIBUTE = re.compile(_ATTRIBUTE)
 TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)>")
 SPACES = re.compile(r"[ \t\n\r\f]+")
-NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
+STYLE = re.compile(r"<style(?:\s+type=[\"']?text/css[\"']?)?\s*>(.*?)</style", re.I | re.S)
+COMMENT = re.compile(r"/\*.*?\*/|<!--|-->", re.S)
+#: A rule for some media only (with its own rules), or another instruction to the browser.
+AT_RULE = re.compile(r"@[^{};]*(?:;|\{(?:[^{}]*\{[^{}]*\})*[^{}]*\})")
+RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+SELECTOR = re.compile(r"([a-z][a-z0-9]*|\*?)([.#][\w-]+)?", re.I)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "noframes", "xmp"}
 HIDDEN = {"head", "script", "style", "title", "noscript", "iframe", "noframes", "template", "datalist", "object", "audio", "video", "canvas"}
@@ -63,6 +74,24 @@ PARAGRAPH_SCOPE = {"table", "td", "th", "caption", "button"}
 
 DEEPEST_INDENT = 20
 WIDEST_COLUMN = 60
+MOST_SPANNING = 100  # cells that can keep their columns free in the rows below at one time
+
+
+def declarations(style: str) -> dict[str, str]:
+    """Display and visibility that a style asks for."""
+    return {name.lower(): value.lower() for name, value in DECLARATION.findall(style)} if ":" in style else {}
+
+
+def style_rules(html: str) -> dict[tuple[str, str], dict[str, str]]:
+    """What the page's style sheets say about display and visibility, by element name and class or id."""
+    rules: dict[tuple[str, str], dict[str, str]] = {}
+    for sheet in STYLE.findall(html) if "<style" in html.lower() else ():
+        for selectors, body in RULE.findall(AT_RULE.sub("", COMMENT.sub("", sheet))):
+            found = declarations(body)
+            for selector in selectors.split(",") if found else ():
+                if simple := SELECTOR.fullmatch(selector.strip()):
+                    rules.setdefault((simple[1].lower().strip("*"), simple[2] or ""), {}).update(found)
+    return rules
 
 
 class Flow:
@@ -119,50 +148,79 @@ class Flow:
 
 
 class Table:
-    """Cells of a table under way; each has its text and the number of columns it spans."""
+    """Cells of a table under way; each has its text and the numbers of columns and rows it spans."""
 
     def __init__(self) -> None:
-        self.rows: list[list[tuple[str, int]]] = []
+        self.rows: list[list[tuple[str, int, int]]] = []
+
+    def placed(self) -> Iterator[list[tuple[int, int, list[str]]]]:
+        """First column, span and lines of each row's cells; a cell from a row above has no lines."""
+        above: list[tuple[int, int, int]] = []  # first column, span and rows left
+        for row in self.rows:
+            cells, at, taken = [], 0, iter(above)
+            held = next(taken, None)
+            for text, span, _ in row:
+                while held and held[0] <= at:
+                    cells.append((*held[:2], []))
+                    at, held = max(at, held[0] + held[1]), next(taken, None)
+                cells.append((at, span, text.split("\n")))
+                at += span
+            new = [(column, span, down) for (column, span, lines), (_, _, down) in zip((c for c in cells if c[2]), row) if down > 1]
+            above = sorted([(c, span, left - 1) for c, span, left in above if left > 1] + [(c, span, down - 1) for c, span, down in new])[:MOST_SPANNING]
+            yield cells
 
     def lines(self) -> list[str]:
+        rows = list(self.placed())
         widths: dict[int, int] = {}
-        cut = [[(cell.split("\n"), span) for cell, span in row] for row in self.rows]
-        for row in cut:
-            at = 0
-            for cell, span in row:
-                if span == 1:
+        for row in rows:
+            for at, span, cell in row:
+                if span == 1 and cell:
                     widths[at] = min(WIDEST_COLUMN, max(widths.get(at, 0), *map(len, cell)))
-                at += span
         out = []
-        for row in cut:
-            for i in range(max((len(cell) for cell, _ in row), default=0)):
-                line, at, end = [], 0, 0
-                for cell, span in row:
+        for row in rows:
+            for i in range(max((len(cell) for *_, cell in row), default=0)):
+                line = []
+                for at, span, cell in row:
                     width = sum(widths.get(c, 0) for c in range(at, at + span)) + 3 * (span - 1)
                     line.append((cell[i] if i < len(cell) else "").ljust(width))
-                    at += span
                 out.append(" | ".join(line).rstrip())
         return out
 
 
+def spanned(value: str, most: int) -> int:
+    """A span from 1 to ``most``; what is no number counts as 1."""
+    return min(most, max(1, int(value))) if re.fullmatch(r"[0-9]{1,9}", value) else 1
+
+
 class Page:
     """Open elements of a page and the text they have given so far."""
 
-    def __init__(self) -> None:
+    def __init__(self, rules: dict[tuple[str, str], dict[str, str]]) -> None:
+        self.rules = rules
         self.open: list[str] = []
+        self.visible = [True]  # of the page and each open element
         self.foreign = [False]  # whether the page, and each open element, holds parts of a drawing or formula
         self.count: Counter[str] = Counter()
         self.hidden_from: int | None = None
         self.flows = [Flow()]
         self.tables: list[Table] = []
         self.lists: list[int | None] = []
-        self.spans: list[int] = []
+        self.spans: list[tuple[int, int]] = []
 
     def _end_head(self) -> None:
         """What can't stand in a head ends it, as authors may leave out its end tag and that of the body."""
         if self.open and self.open[-1] == "head":
             self._pop()
 
+    def style(self, tag: str, values: dict[str, str]) -> dict[str, str]:
+        """Display and visibility of an element: a more specific rule counts more, its own style most."""
+        style = {"display": "none"} if "hidden" in values else {}
+        if self.rules:
+            names = ["", *(f".{c}" for c in values.get("class", "").split()), f"#{values.get('id', '')}"]
+            for name in names:
+                style |= self.rules.get(("", name), {}) | self.rules.get((tag, name), {})
+        return style | declarations(values.get("style", ""))
+
     def start(self, tag: str, attributes: str) -> None:
         if tag not in IN_HEAD:
             self._end_head()
@@ -185,13 +243,17 @@ class Page:
             elif self.hidden_from is None and tag == "hr":
                 flow.end_line(2)
             return
-        if self.hidden_from is None and (tag in HIDDEN or "hidden" in values or NOT_SHOWN.search(values.get("style", "")) or (tag == "dialog" and "open" not in values)):
+        style = self.style(tag, values) if values or self.rules else {}
+        if self.hidden_from is None and (tag in HIDDEN or style.get("display") == "none" or (tag == "dialog" and "open" not in values)):
             self.hidden_from = len(self.open)
         if self.hidden_from is None and foreign:
-            if tag in HIDDEN_FOREIGN or values.get("display") == "none" or values.get("visibility") in ("hidden", "collapse"):
+            style = {"visibility": values["visibility"]} | style if "visibility" in values else style
+            if tag in HIDDEN_FOREIGN or values.get("display") == "none":
                 self.hidden_from = len(self.open)
             elif tag == "text" or (tag == "tspan" and ("x" in values or "y" in values)) or (self.open and self.open[-1] in APART):
                 flow.space = True
+        seen = style.get("visibility", "inherit")
+        self.visible.append(self.visible[-1] if seen == "inherit" else seen not in ("hidden", "collapse"))
         self.open.append(tag)
         self.foreign.append(foreign and tag not in HOLDS_HTML)
         self.count[tag] += 1
@@ -200,8 +262,7 @@ class Page:
         if tag in CELLS and self.tables:
             if not self.tables[-1].rows:
                 self.tables[-1].rows.append([])
-            span = values.get("colspan", "")
-            self.spans.append(min(1000, max(1, int(span))) if re.fullmatch(r"[0-9]{1,9}", span) else 1)
+            self.spans.append((spanned(values.get("colspan", ""), 1000), spanned(values.get("rowspan", ""), 65534)))
             self.flows.append(Flow())
             return
         if tag in BLOCKS:
@@ -242,13 +303,14 @@ class Page:
     def _pop(self) -> None:
         tag = self.open.pop()
         self.count[tag] -= 1
+        self.visible.pop()
         foreign = self.foreign.pop()
         if self.hidden_from is not None:
             if self.hidden_from == len(self.open):
                 self.hidden_from = None
             return
         if tag in CELLS and self.spans and self.tables:
-            self.tables[-1].rows[-1].append((self.flows.pop().finish(), self.spans.pop()))
+            self.tables[-1].rows[-1].append((self.flows.pop().finish(), *self.spans.pop()))
             return
         flow = self.flows[-1]
         if (foreign and tag == "text") or (self.open and self.open[-1] in APART):
@@ -257,6 +319,7 @@ class Page:
             self.lists.pop()
             flow.depth -= 1
         if tag == "table":
+            flow.end_line(2)  # text outside the cells stands before the table
             for line in self.tables.pop().lines():
                 flow.verbatim(line)
                 flow.end_line(1)
@@ -269,7 +332,7 @@ class Page:
         text = unescape(text) if escaped and "&" in text else text
         if text.strip(" \t\n\r\f"):
             self._end_head()
-        if text and self.hidden_from is None:
+        if text and self.hidden_from is None and self.visible[-1]:
             if self.count["pre"]:
                 self.flows[-1].verbatim(text)
             else:
@@ -283,7 +346,7 @@ class Page:
 
 def visible_text(html: str) -> str:
     """The text a reader of the page sees."""
-    page, at, size = Page(), 0, len(html)
+    page, at, size = Page(style_rules(html)), 0, len(html)
     while at < size:
         begin = html.find("<", at)
         if begin < 0:

@@ -16,6 +16,13 @@ CASES = {
     "<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>e": "- a\n- b\n  3. c\n  4. d\n\ne",
     "<table><tr><th>name<th>n<tr><td>long name<td>1<tr><td colspan=2>all</table>": "name      | n\nlong name | 1\nall",
     "x<span hidden>no</span><div style='display: none'><p>no</div>y<!-- <p>no -->z": "xyz",
+    "<table><tr><td rowspan=2>a<td>b1<td>c<tr><td>b2<td>d<tr><td>e<td>f</table>": "a | b1 | c\n  | b2 | d\ne | f",
+    "<table><tr><td>a<td rowspan=3 colspan=2>b<tr><td>c<td>d<tr></table>": "a | b\nc |     | d",
+    "<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>!": "yes\n!",
+    "<div style='display:none'><b style='visibility:visible'>no</b></div>!": "!",
+    "<table>stray<tr><td>x<td>y</table>": "stray\n\nx | y",
+    "<style>/* .a{} */ .off, p#gone {color:red; display:none} @media print { .a {display:none} } li{visibility:hidden}</style><p class='a off'>no<p id=gone>no<p class=a>yes<li>no<i class=off style='display:inline'>no</i>": "yes",
+    "<style>.off{display:none}</style><b class=off style='display:inline'>yes</b><b class='x off'>no</b>": "yes",
     "<pre>a  b\n\n  c</pre>d &lt; &eacute;": "a  b\n\n  c\n\nd < é",
     "a < b and 1<2 <p": "a < b and 1<2",
     "<td>a</td><td>b</td></tr></table></li>c": "abc",
