@@ -33,6 +33,7 @@ from loomnet.sources.models import Model, load_model
 
 RESUME_MODEL = 7302  # LeNet checkpoint after epoch 5, with its velocity
 AVERAGING_INIT_MODEL = 7305  # dense 4-10-10-3 network trained with Adam
+ADAM = {"type": "adam", "rate": 0.001, "beta1": 0.9, "beta2": 0.999, "epsilon": 1e-8}
 
 
 def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -64,9 +65,10 @@ def written_examples(spark: SparkSession, lines: DataFrame, fmt: R.RecordFormat,
     return spark.read.parquet(os.path.join(out_dir, "examples"))
 
 
-def valid_examples(spark: SparkSession, data_dir: str, fmt: R.RecordFormat, split: str, out_dir: str, *extra: str) -> DataFrame:
-    """The valid examples of ``train`` or ``test`` files, written below ``out_dir`` beside the rejected lines."""
-    return written_examples(spark, R.under(R.read_lines(spark, data_dir, fmt), f"{fmt.dataset}/{split}/"), fmt, out_dir, *extra)
+def valid_examples(spark: SparkSession, data_dir: str, fmt: R.RecordFormat, split: str | None, out_dir: str, *extra: str) -> DataFrame:
+    """The valid examples of ``train`` or ``test`` files, or of all, written below ``out_dir`` beside the rejected lines."""
+    lines = R.read_lines(spark, data_dir, fmt)
+    return written_examples(spark, R.under(lines, f"{fmt.dataset}/{split}/") if split else lines, fmt, out_dir, *extra)
 
 
 @dataclasses.dataclass(frozen=True)

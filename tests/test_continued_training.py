@@ -15,7 +15,7 @@ from loomnet.operators import averaging as A
 from loomnet.plans import checkpoints, comparisons, continued
 from loomnet.plans import training as T
 
-from test_evaluation import brute_examples, brute_params
+from test_evaluation import brute_examples, brute_params, lenet_logits
 from test_training import _dense_grads
 
 
@@ -162,3 +162,32 @@ def test_broken_checkpoints_are_left_out(spark, small_dir):
     got = checkpoints.measure_checkpoints(none, spark.createDataFrame(rows, schema), checkpoints.mlp()).collect()
     assert {r.checkpoint_id for r in got if r.correct is None} == set(ids[:3]) and len(got) == len(ids) > 3
     assert all(r.n == 0 and r.accuracy is None and r.log_loss is None for r in got) and sum(r.best for r in got) == 1
+
+
+def test_learning_rates_are_cross_validated(spark, folder, tmp_path):
+    got = {r.rate: tuple(r)[1:] for r in comparisons.tune_measure_mlp(spark, folder, str(tmp_path), rates=(0.001,), folds=3, epochs=2).collect()}
+    train, sums = ordered(folder, "train"), np.zeros(3)
+    for fold in range(3):
+        run = Simulation(brute_params(folder, T.AVERAGING_INIT_MODEL))
+        for _ in range(2):
+            run.epoch([e for i, e in enumerate(train) if i % 3 != fold], 4)
+        n, correct, _, loss = run.measure(train[fold::3])
+        sums += n, correct, n * loss.expected
+    assert got[0.001] == (len(train), sums[1], pytest.approx(sums[1] / sums[0]), pytest.approx(sums[2] / sums[0]), True)
+    [saved] = tmp_path.glob("best/*/model")
+    assert A.read_state(spark, str(saved)).spec.updater["rate"] == 0.001
+
+
+def test_refitted_output_layer(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    table = continued.refit_digit_output_layer(spark, data, epochs=12).collect()
+    stored, params = brute_params(data, 7303), {}
+    for r in sorted(table, key=lambda r: r.chunk):
+        params.setdefault((r.slot, r.layer, r.name), []).extend(r["values"])
+    assert {key[1] for key in params if key[0] == "velocity"} == {"output"}
+    for (layer, name), value in stored.items():
+        found = np.array(params["param", layer, name])
+        assert np.isfinite(found).all() and np.array_equal(found, value.ravel()) == (layer != "output")
+    whole = {key: np.reshape(params["param", *key], value.shape) for key, value in stored.items()}
+    test = list(brute_examples(data, "digit_lines", 784, 10, "digits/test/").values())[:60]
+    assert np.mean([lenet_logits(whole, e[2]).argmax() == e[3] for e in test]) > 0.5
