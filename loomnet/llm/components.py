@@ -34,4 +34,6 @@ def component_roots(links: DataFrame, path: str) -> DataFrame:
         least = large.groupBy("node").agg(F.min("near").alias("least"))
         small = large.join(least.withColumnRenamed("node", "of"), F.col("node") == F.col("of")).where("near <> least").select(F.col("near").alias("node"), F.col("least").alias("near"))
         small.unionAll(least).distinct().write.parquet(f"{path}/{step}")
+    else:
+        raise RuntimeError("the components did not settle")
     return now.select("node", F.col("near").alias("root"))

@@ -8,7 +8,7 @@ What can differ under one entry are two bytes, so an entry holds 65,536 fingerpr
 large the table is.  Links inside an entry are reduced to a tree before they leave the task.
 
 Equal fingerprints are grouped before the search, so any number of copies costs one index entry.  Null
-and empty texts share the fingerprint zero.  Rows without an id get their group like others.
+and empty texts share the fingerprint zero; of a long text all shingles count, hashed some at a time.  Rows without an id get their group like others.
 """
 
 from __future__ import annotations

@@ -38,7 +38,9 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text", block_bytes: int =
     while start < len(ends):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + block_bytes, side="right")))
-        yield batch.slice(start, stop - start), pc.fill_null(texts.slice(start, stop - start).cast(pa.large_string()), "")
+        # Arrow's conversion to lower case misreads texts whose bytes don't begin with the array's data.
+        data, bounds = text_bytes(pc.fill_null(texts.slice(start, stop - start).cast(pa.large_string()), ""))
+        yield batch.slice(start, stop - start), pa.LargeStringArray.from_buffers(stop - start, pa.py_buffer(bounds), pa.py_buffer(data))
         start = stop
 
 

@@ -6,7 +6,7 @@ of terms, so that a pair can count for more, or less, than its words alone.
 
 The model is fitted in one task on at most ``max_rows`` labelled documents, chosen by the hash of
 their id; terms of fewer than ``min_documents`` of them get no weight.  Every document is then scored
-over its whole text in one pass.  Null and empty texts get the model's base score.  Labels that are
+over its whole text in one pass, however long it is.  Null and empty texts get the model's base score.  Labels that are
 null are not learned from; a document with several labels is learned with each.  Repeated rows are
 scored alike, and other columns of the input are ignored.
 """

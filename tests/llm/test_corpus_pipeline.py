@@ -35,3 +35,16 @@ def test_pipeline(spark, tmp_path):
     assert passage[50:100] not in kept[2][306] + kept[2][307] and set(kept[2]) == set(kept[1])
     assert set(kept[2]) - set(kept[3]) == {305}
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(kept[3])
+
+
+def test_empty_and_null_tables(spark, tmp_path):
+    import corpus_pipeline
+
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([(1, "a benchmark item of some words")], "item_id long, text string").write.parquet(str(tmp_path / "none/benchmark.parquet"))
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "none/documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+    spark.createDataFrame([(None, None)], "item_id long, text string").write.parquet(str(tmp_path / "nulls/benchmark.parquet"))
+    text = " ".join(f"word{i}" for i in range(50))
+    spark.createDataFrame([(None, text, None, None, None), (None, None, None, None, None), (7, text, None, None, None)], schema).write.parquet(str(tmp_path / "nulls/documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "nulls")).count() == 1
