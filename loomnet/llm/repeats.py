@@ -130,6 +130,13 @@ def repeated_spans(docs: DataFrame, length: int, path: str) -> DataFrame:
     ``path`` is a new folder for tables between the steps.
     """
     spark = docs.sparkSession
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        """The table as stored; the collection lets Spark remove the shuffle files that made it."""
+        table.write.parquet(f"{path}/{name}")
+        spark.sparkContext._jvm.System.gc()
+        return spark.read.parquet(f"{path}/{name}")
+
     texts = docs.select(text_key().alias("text_key"), "text")
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,14 +149,13 @@ def repeated_spans(docs: DataFrame, length: int, path: str) -> DataFrame:
                     columns = [rows.column("text_key").take(pa.array(row)), pa.array(start), pa.array(size), pa.array(anchor), pa.array(content, pa.binary()), pa.array(folded)]
                     yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in RUN_SCHEMA.split(", ")])
 
-    map_texts(texts, list_runs, RUN_SCHEMA).write.parquet(f"{path}/runs")
-    runs = spark.read.parquet(f"{path}/runs")
-    runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("folded").alias("any_folded")).where("n > 1 or any_folded").select(F.col("anchor").alias("met")).write.parquet(f"{path}/met")
-    runs.join(spark.read.parquet(f"{path}/met"), F.col("anchor") == F.col("met")).drop("met").write.parquet(f"{path}/candidates")
-    runs = spark.read.parquet(f"{path}/candidates")
+    runs = written(map_texts(texts, list_runs, RUN_SCHEMA), "runs")
+    met = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("folded").alias("any_folded")).where("n > 1 or any_folded")
+    met = written(met.select(F.col("anchor").alias("met")), "met")
+    runs = written(runs.join(met, F.col("anchor") == F.col("met")).drop("met"), "candidates")
     place = F.struct("text_key", "start", "size")
-    runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("place"), F.max("folded").alias("folded")).write.parquet(f"{path}/contents")
-    contents = spark.read.parquet(f"{path}/contents")
+    contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("place"), F.max("folded").alias("folded"))
+    contents = written(contents, "contents")
 
     crowded = contents.groupBy("anchor").agg(F.count("*").alias("different"), F.max("folded").alias("any_folded")).where("different > 1 or any_folded").select(F.col("anchor").alias("crowd"))
     edges = contents.join(crowded, F.col("anchor") == F.col("crowd"))
@@ -183,8 +189,7 @@ def repeated_spans(docs: DataFrame, length: int, path: str) -> DataFrame:
     several = contents.where("n > 1").select(F.col("anchor").alias("of"), F.col("content").alias("same"))
     whole = runs.join(several, (F.col("anchor") == F.col("of")) & (F.col("content") == F.col("same"))).select("text_key", "start", "size")
     spans = whole.unionAll(partial).distinct().groupBy(F.col("text_key").alias("span_key")).agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("spans"))
-    spans.write.parquet(f"{path}/spans")
-    return spark.read.parquet(f"{path}/spans")
+    return written(spans, "spans")
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
