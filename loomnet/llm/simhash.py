@@ -8,11 +8,12 @@ What can differ under one entry are two bytes, so an entry holds 65,536 fingerpr
 large the table is.  Links inside an entry are reduced to a tree before they leave the task.
 
 Equal fingerprints are grouped before the search, so any number of copies costs one index entry.  Null
-and empty texts share the fingerprint zero; of a long text all shingles count, hashed some at a time.  Rows without an id get their group like others.
+and empty texts share the fingerprint zero; of a long text all shingles count, read some at a time.  Rows without an id get their group like others.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -29,25 +30,37 @@ from loomnet.llm.text import map_texts, text_blocks
 from loomnet.session import work_dir
 
 BYTES = 8
-SHINGLES_AT_ONCE = 1 << 16
+BYTES_AT_ONCE = 1 << 19
+BLANK = re.compile(rb"[ \t-\r]")
 
 
-def fingerprint(text: bytes, width: int, seed: int = 42) -> int:
-    """Fingerprint of a text over its shingles of ``width`` words, repeats included."""
-    words = text.split()
-    if not words:
-        return 0
+def votes(words: list[bytes], width: int, seed: int) -> np.ndarray:
+    """For each of 64 bits, how many hashes of shingles of ``width`` words have it."""
     joined, digest = b" ".join(words), xxhash.xxh64_digest
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    width = min(width, len(words))
     starts = np.concatenate([[0], ends[:-width] + 1]).tolist()
-    ends = ends[width - 1 :].tolist()
-    ones = np.zeros(64, np.int64)
-    for i in range(0, len(ends), SHINGLES_AT_ONCE):
-        part = slice(i, i + SHINGLES_AT_ONCE)
-        hashes = b"".join([digest(joined[a:b], seed) for a, b in zip(starts[part], ends[part])])
-        ones += np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, BYTES), axis=1).sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(2 * ones > len(ends)).tobytes(), "big", signed=True)
+    hashes = b"".join([digest(joined[a:b], seed) for a, b in zip(starts, ends[width - 1 :].tolist())])
+    return np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, BYTES), axis=1).sum(axis=0, dtype=np.int64)
+
+
+def fingerprint(text: bytes, width: int, seed: int = 42) -> int:
+    """Fingerprint of a text over its shingles of ``width`` words, repeats included.
+
+    The words are read ``BYTES_AT_ONCE`` at a time, cut at white space.
+    """
+    ones, total, start, words = np.zeros(64, np.int64), 0, 0, []
+    while start < len(text):
+        blank = BLANK.search(text, start + BYTES_AT_ONCE)
+        stop = blank.start() if blank else len(text)
+        words += text[start:stop].split()
+        start = stop
+        if len(words) >= width:
+            ones += votes(words, width, seed)
+            total += len(words) - width + 1
+            words = words[len(words) - width + 1 :]
+    if not total and words:
+        ones, total = votes(words, len(words), seed), 1
+    return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big", signed=True)
 
 
 def fingerprinted(docs: DataFrame, kept: list[str], width: int = 3) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 
 import xxhash
 
+from loomnet.llm import simhash
 from loomnet.llm.components import component_roots
 from loomnet.llm.simhash import duplicate_groups, near_duplicates, without_near_duplicates
 
@@ -69,3 +70,13 @@ def test_components_of_a_long_chain_and_a_star(spark, tmp_path):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0 and without_near_duplicates(docs).count() == 0
+
+
+def test_texts_read_in_parts(monkeypatch):
+    monkeypatch.setattr(simhash, "BYTES_AT_ONCE", 7)
+    for text in ("", " ", "one", "one two", "a b c", " a  b c d ", "a longword " * 50, "x\ty\nz w\v" * 9):
+        for width in (1, 3):
+            whole = text.split()
+            hashes = [xxhash.xxh64_intdigest(" ".join(whole[i : i + width]).encode(), 42) for i in range(max(1, len(whole) - width + 1))] if whole else []
+            expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+            assert simhash.fingerprint(text.encode(), width) % (1 << 64) == expected
