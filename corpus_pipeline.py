@@ -33,8 +33,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 250 bytes or more, about fifty words, that occur more than once; texts of which nothing is left go."""
-    return trimmed_documents(docs, length=250)
+    """Cut passages of 275 bytes or more, about fifty words, that occur more than once; texts of which nothing is left go."""
+    return trimmed_documents(docs, length=275)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
