@@ -27,7 +27,12 @@ def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     The batch size is a setting of the session, so it also holds for what the session runs later.
     """
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()  # the process goes on to serve other tasks
+
+    return rows.mapInArrow(run, schema)
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
