@@ -131,6 +131,36 @@ def test_two_levels_average_like_one_and_every_worker_has_a_task(spark, tmp_path
     assert dealt.where(F.spark_partition_id() != F.col("worker")).count() == 0
 
 
+def test_small_replicas_are_averaged_without_a_shuffle(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(f"t/train/f{i % 3}.csv", i, rng.normal(size=4).tolist(), i % 3) for i in range(150)]
+    examples = spark.createDataFrame(rows, "file_name string, line_no long, features array<double>, label int")
+    batches = A.write_batches(examples, 8, str(tmp_path / "batches"))
+
+    def trained(name):
+        trainings = [A.Training.on(batches, A.TrainConfig(f"{name}-{n}", batch_size=8, num_workers=n, averaging_frequency=2), A.TrainState.fresh(mlp())) for n in (1, 3, 5)]
+        history = A.HistoryWriter(spark, str(tmp_path / name / "history"))
+        for epoch in (1, 2):
+            A.run_epoch(spark, trainings, epoch, history)
+        steps = A.read_history(spark, str(tmp_path / name)).drop("run_id", "recorded_at").collect()
+        return [t.state for t in trainings], sorted(tuple(r)[:6] for r in steps)
+
+    shuffled = []
+    average = A.average_replicas
+    monkeypatch.setattr(A, "average_replicas", lambda tensors: shuffled.append(1) or average(tensors))
+    small, small_steps = trained("small")
+    assert not shuffled
+    monkeypatch.setattr(A, "MAX_GATHERED", 0)
+    monkeypatch.setattr(A, "FAN_IN", 2)
+    large, large_steps = trained("large")
+    assert shuffled and small_steps == large_steps
+    for one, other in zip(small, large):
+        assert one.t == other.t
+        for tensors, others in [(one.params, other.params), *((one.slots[slot], other.slots[slot]) for slot in one.slots)]:
+            for key, value in tensors.items():
+                np.testing.assert_allclose(others[key], value, rtol=1e-9, atol=1e-13)
+
+
 def test_a_run_resumes_but_other_data_start_anew(spark, tmp_path, monkeypatch):
     # Made-up lines for the test.
     def lines(shift):
