@@ -153,6 +153,28 @@ def test_scoring_pool_equals_training_pool():
         np.testing.assert_array_equal(K.maxpool(x, kernel, stride), K.maxpool_forward(x, kernel, stride)[0])
 
 
+def test_image_layers_keep_the_rows_of_a_batch_side_by_side():
+    x, w = np.random.default_rng(5).normal(size=(6, 2, 8, 8)), np.ones((3, 2, 3, 3))
+    z, cols = K.conv2d_forward(x, w, np.zeros(3), (1, 1))
+    pooled, idx = K.maxpool_forward(z, (2, 2), (2, 2))
+    back = K.maxpool_backward(np.ones(pooled.shape), idx, z.shape, (2, 2), (2, 2))
+    dx, _, _ = K.conv2d_backward(back, cols, x.shape, w, (1, 1))
+    assert [one.strides[0] for one in (z, pooled, back, dx)] == [8] * 4
+
+
+def test_pool_gradient_goes_to_the_first_maximum():
+    x = np.random.default_rng(6).integers(0, 3, size=(4, 2, 7, 6)).astype(float)
+    for kernel, stride in (((2, 2), (2, 2)), ((3, 2), (2, 1))):
+        out, idx = K.maxpool_forward(x, kernel, stride)
+        dout, expected = np.random.default_rng(7).normal(size=out.shape), np.zeros(x.shape)
+        for n, c, i, j in np.ndindex(out.shape):
+            top, left = i * stride[0], j * stride[1]
+            window = x[n, c, top : top + kernel[0], left : left + kernel[1]]
+            a, b = np.unravel_index(window.argmax(), window.shape)
+            expected[n, c, top + a, left + b] += dout[n, c, i, j]
+        np.testing.assert_allclose(K.maxpool_backward(dout, idx, x.shape, kernel, stride), expected)
+
+
 def test_step_probabilities_end_with_the_networks_output():
     spec = lstm_classifier(steps=5, width=2, activation="tanh")
     params = xavier_init(spec)
