@@ -161,6 +161,32 @@ def test_small_replicas_are_averaged_without_a_shuffle(spark, tmp_path, monkeypa
                 np.testing.assert_allclose(others[key], value, rtol=1e-9, atol=1e-13)
 
 
+def test_an_epoch_takes_one_job_whatever_its_rounds(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [(f"t/train/f{i % 3}.csv", i, rng.normal(size=4).tolist(), i % 3) for i in range(330)]
+    examples = spark.createDataFrame(rows, "file_name string, line_no long, features array<double>, label int")
+    batches = A.write_batches(examples, 8, str(tmp_path / "batches"))
+    by_round, rounds = A.run_dealt_round, []
+    monkeypatch.setattr(A, "run_dealt_round", lambda *args: rounds.append(args[2]) or by_round(*args))
+
+    def trained(name):
+        training = A.Training.on(batches, A.TrainConfig("same", batch_size=8, num_workers=4, averaging_frequency=2), A.TrainState.fresh(mlp()))
+        for epoch in (1, 2):
+            A.run_epoch(spark, [training], epoch, A.HistoryWriter(spark, str(tmp_path / name / "history")))
+        training.release()
+        return training.state, sorted(tuple(r) for r in A.read_history(spark, str(tmp_path / name)).drop("recorded_at").collect())
+
+    together, steps = trained("together")
+    assert not rounds
+    # A worker that can't enter the exchange, as after the loss of an executor, leaves the epoch to single rounds.
+    monkeypatch.setattr(A, "worker_epoch", lambda bc, folder: lambda worker, rows: 1 / 0)
+    apart, other_steps = trained("apart")
+    assert rounds == [*range(6), *range(6)] and steps == other_steps
+    assert together.t == apart.t
+    for key, value in together.params.items():
+        np.testing.assert_array_equal(value, apart.params[key])
+
+
 def test_a_run_resumes_but_other_data_start_anew(spark, tmp_path, monkeypatch):
     # Made-up lines for the test.
     def lines(shift):
