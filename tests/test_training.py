@@ -184,7 +184,7 @@ def test_an_epoch_takes_one_job_whatever_its_rounds(spark, tmp_path, monkeypatch
     assert rounds == [*range(6), *range(6)] and steps == other_steps
     assert together.t == apart.t
     for key, value in together.params.items():
-        np.testing.assert_array_equal(value, apart.params[key])
+        assert value.tobytes() == apart.params[key].tobytes()
 
 
 def test_a_run_resumes_but_other_data_start_anew(spark, tmp_path, monkeypatch):
