@@ -79,3 +79,18 @@ def test_marks_and_half_numbers_are_no_features(spark, line):
     # Deliberately broken lines, made up for the test.
     lines = spark.createDataFrame([(line,), ("5.1, 3.5\t,.4,2e-1,0",)], "line string")
     assert [r.reason for r in R.validate_lines(lines, R.MEASURES).collect()] == ["bad_value", None]
+
+
+def test_values_are_read_once_and_keep_their_sign(spark):
+    # Made-up lines: plain numbers, and numbers that JSON doesn't know or would change.
+    texts = ["1,2.50,3e2,4,0", "-0,+2.5,.5,4.,1\r", "-0.0,007, 3,1E-3\t,2", "1,2,3,4,-0"]
+    checked = R.validate_lines(spark.createDataFrame([(t,) for t in texts], "line string"), R.MEASURES)
+    rows = [(r.reason, [str(v) for v in r.features], r.label) for r in checked.collect()]
+    assert rows == [
+        (None, ["1.0", "2.5", "300.0", "4.0"], 0),
+        (None, ["-0.0", "2.5", "0.5", "4.0"], 1),
+        (None, ["-0.0", "7.0", "3.0", "0.001"], 2),
+        (None, ["1.0", "2.0", "3.0", "4.0"], 0),
+    ]
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as array<double>") == 1 and "lambda" not in plan
