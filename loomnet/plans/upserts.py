@@ -27,6 +27,7 @@ from loomnet.sources.models import Model
 from loomnet.sources.tables import read_table
 
 LINE_KEY = ("file_name", "line_no")
+LINES_PER_TASK = 50_000  # a task sorts its lines together with their values, about 15 kB for an image
 
 
 def delivery_day(file_name: Column) -> Column:
@@ -42,9 +43,10 @@ def latest_first() -> tuple:
 
 
 def latest_landings(lines: DataFrame) -> DataFrame:
-    """The latest landing of every file line in a delivery."""
+    """The latest landing of every file line in a delivery, dealt out to more tasks the larger it is."""
     w = Window.partitionBy(*LINE_KEY).orderBy(*latest_first())
-    return lines.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-lines.count() // LINES_PER_TASK))
+    return lines.repartition(tasks, *LINE_KEY).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def merge_examples(spark: SparkSession, path: str, lines: DataFrame, fmt: R.RecordFormat = R.DIGITS) -> DataFrame:

@@ -3,7 +3,8 @@
 A keyed table is a Parquet folder partitioned by a partition column (a run id, or the date in
 a file's name).  A merge reads only the partitions the new rows touch, keeps the
 winning row per key among the stored and the new rows, writes the result to a staging folder
-it creates, and then replaces exactly those partitions (dynamic partition overwrite).  The
+it creates, and then replaces exactly those partitions (dynamic partition overwrite).  A new table
+has nothing to replace and is written at once.  The
 winner is chosen by a total order, so merging the same rows again, or merging deliveries in
 another order, gives the same table.  The staging folder is removed when the merge is done.
 """
@@ -52,8 +53,8 @@ def merge_winners(
     ``updates`` must carry ``partition_col`` (derived from the key, so a key never moves
     between partitions) and the table's columns.  Returns the table as stored afterwards.
     """
-    columns = updates.columns
-    if exists(spark, path):
+    columns, stored_before = updates.columns, exists(spark, path)
+    if stored_before:
         touched = updates.select(partition_col).distinct()
         stored = spark.read.schema(updates.schema).parquet(path).join(touched, partition_col, "left_semi").select(*columns)
         candidates = stored.unionByName(updates)
@@ -61,6 +62,9 @@ def merge_winners(
         candidates = updates
     w = Window.partitionBy(*key).orderBy(*order)
     winners = candidates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    if not stored_before:
+        winners.write.partitionBy(partition_col).parquet(path)
+        return spark.read.schema(updates.schema).parquet(path)
     staging = os.path.join(os.path.dirname(path.rstrip("/")), f"_staging-{os.path.basename(path.rstrip('/'))}-{uuid.uuid4().hex[:12]}")
     winners.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     try:

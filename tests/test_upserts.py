@@ -50,3 +50,11 @@ def test_history_appends_once(spark, small_dir, tmp_path):
     table = U.append_history(spark, path, steps).collect()
     expected = H.dedupe_history(spark, small_dir).collect()
     assert sorted(map(_key, table)) == sorted(map(_key, expected))
+
+
+def test_large_deliveries_are_dealt_out_to_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(U, "LINES_PER_TASK", 10)
+    lines = R.read_lines(spark, small_dir, R.DIGITS)
+    latest = U.latest_landings(lines)
+    assert latest.rdd.getNumPartitions() >= lines.count() / 10
+    assert latest.count() == lines.select("file_name", "line_no").distinct().count()
